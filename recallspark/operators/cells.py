@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from recallspark.functions.vectors import valid_vector
 from recallspark.operators.kernels import all_pairs_ordered, exact_topk, vectors_to_matrix
+from recallspark.session import ship_package
 
 # Upper bound on cells x dimensions held by every task (8 MB of doubles).
 MAX_CENTROID_VALUES = 1 << 20
@@ -72,6 +73,7 @@ def collect_centroids(
 
 
 def _broadcast(df: DataFrame, value):
+    ship_package(df.sparkSession)
     return df.sparkSession.sparkContext.broadcast(value)
 
 
@@ -165,6 +167,33 @@ def distances_to_centroids(
     return queries.mapInArrow(dists, out_schema)
 
 
+def probe_candidates(
+    queries: DataFrame,
+    centroids: CentroidSet,
+    cell_sizes: dict[int, int],
+    nprobe: int,
+    vector_col: str = "vector",
+) -> DataFrame:
+    """Add ``candidates``: the items in the query's ``nprobe`` nearest cells (one row per query row).
+
+    ``cell_sizes`` maps a cell to its list length (``nlist`` entries).
+    """
+    bc = _broadcast(queries, centroids)
+    sizes = np.array([int(cell_sizes.get(int(c), 0)) for c in centroids.cells], dtype=np.int64)
+    out_schema = _with_fields(queries.schema, T.StructField("candidates", T.LongType()))
+    arrow_schema = _arrow_schema(out_schema)
+
+    def count(batches):
+        cs: CentroidSet = bc.value
+        for batch in batches:
+            q = vectors_to_matrix(batch.column(vector_col), cs.dim)
+            rows, cols, _ = exact_topk(q, cs.matrix, nprobe)
+            total = np.bincount(rows, weights=sizes[cols], minlength=batch.num_rows).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(list(batch.columns) + [pa.array(total)], schema=arrow_schema)
+
+    return queries.mapInArrow(count, out_schema)
+
+
 def check_vectors(df: DataFrame, dim: int, vector_col: str = "vector") -> DataFrame:
     """Fail the job, naming the problem, if any vector is not ``dim`` finite values."""
     return df.withColumn(

@@ -55,6 +55,7 @@ class IvfIndex:
         pad: bool = False,
         plan: str = "auto",
         broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+        with_ties: bool = False,
     ) -> DataFrame:
         """``query_id, item_id, ranking, distance`` for the ``k`` nearest items in the probed cells."""
         return knn_search(
@@ -69,6 +70,7 @@ class IvfIndex:
             pad=pad,
             plan=plan,
             broadcast_bytes=broadcast_bytes,
+            with_ties=with_ties,
         )
 
     def list_sizes(self) -> DataFrame:
@@ -85,6 +87,8 @@ def exact_knn(
     pad: bool = False,
     plan: str = "auto",
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    with_ties: bool = False,
+    dim: int = 64,
 ) -> DataFrame:
     """Exhaustive k-nearest-neighbour join: every item is a candidate for every query."""
     return knn_search(
@@ -99,4 +103,6 @@ def exact_knn(
         pad=pad,
         plan=plan,
         broadcast_bytes=broadcast_bytes,
+        with_ties=with_ties,
+        dim=dim,
     )

@@ -69,12 +69,21 @@ def _rescore(q: np.ndarray, x: np.ndarray, rows: np.ndarray, cols: np.ndarray) -
     return out
 
 
-def _first_k_per_row(rows: np.ndarray, k: int, n_rows: int) -> np.ndarray:
-    """For rows sorted by row, a mask of the first ``k`` entries of every row."""
+def _first_k_per_row(
+    rows: np.ndarray, k: int, n_rows: int, dist: np.ndarray | None = None, with_ties: bool = False
+) -> np.ndarray:
+    """For entries sorted by row (then distance), a mask of the first ``k`` of every row.
+
+    With ``with_ties`` every entry at the ``k``-th distance is kept as well.
+    """
     counts = np.bincount(rows, minlength=n_rows)
     starts = np.concatenate(([0], np.cumsum(counts)[:-1]))
     rank = np.arange(len(rows)) - starts[rows]
-    return rank < k
+    if not with_ties or len(rows) == 0:
+        return rank < k
+    last = starts + np.minimum(counts, k) - 1
+    kth = np.where(counts > 0, dist[np.maximum(last, 0)], np.inf)
+    return dist <= kth[rows]
 
 
 def exact_topk(
@@ -84,11 +93,13 @@ def exact_topk(
     tie: np.ndarray | None = None,
     qnorm: np.ndarray | None = None,
     xnorm: np.ndarray | None = None,
+    with_ties: bool = False,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` rows of ``x`` nearest to each row of ``q``.
 
     Returns flat arrays ``(row, col, distance)`` sorted by row and then by
-    ``(distance, tie[col])``; every row gets ``min(k, len(x))`` entries.
+    ``(distance, tie[col])``; every row gets ``min(k, len(x))`` entries, or
+    more with ``with_ties`` (everything at the ``k``-th distance is kept).
     ``tie`` orders equal distances (by default the column position).
     """
     m, n = q.shape[0], x.shape[0]
@@ -106,7 +117,7 @@ def exact_topk(
         dist = d.ravel()
         order = np.lexsort((tie[cols], dist, rows))
         rows, cols, dist = rows[order], cols[order], dist[order]
-        keep = _first_k_per_row(rows, kk, m)
+        keep = _first_k_per_row(rows, kk, m, dist, with_ties)
         return rows[keep], cols[keep], dist[keep]
 
     if qnorm is None:
@@ -147,7 +158,7 @@ def exact_topk(
         d = _rescore(qt, x, r, c)
         order = np.lexsort((tie[c], d, r))
         r, c, d = r[order], c[order], d[order]
-        keep = _first_k_per_row(r, kk, mt)
+        keep = _first_k_per_row(r, kk, mt, d, with_ties)
         out_r.append(r[keep] + q0)
         out_c.append(c[keep])
         out_d.append(d[keep])
@@ -155,7 +166,13 @@ def exact_topk(
 
 
 def merge_topk(
-    rows: np.ndarray, cols: np.ndarray, dist: np.ndarray, tie: np.ndarray, k: int, n_rows: int
+    rows: np.ndarray,
+    cols: np.ndarray,
+    dist: np.ndarray,
+    tie: np.ndarray,
+    k: int,
+    n_rows: int,
+    with_ties: bool = False,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Merge partial top-k lists of the same rows into one; returns ``(row, col, distance, rank)``."""
     order = np.lexsort((tie[cols], dist, rows))
@@ -163,7 +180,7 @@ def merge_topk(
     counts = np.bincount(rows, minlength=n_rows)
     starts = np.concatenate(([0], np.cumsum(counts)[:-1]))
     rank = np.arange(len(rows)) - starts[rows]
-    keep = rank < k
+    keep = _first_k_per_row(rows, k, n_rows, dist, with_ties)
     return rows[keep], cols[keep], dist[keep], rank[keep]
 
 

@@ -38,6 +38,7 @@ from pyspark.sql import types as T
 from recallspark.functions.vectors import squared_l2
 from recallspark.operators.cells import CentroidSet, _arrow_schema, probe_cells
 from recallspark.operators.kernels import exact_topk, merge_topk, pad_ranks, vectors_to_matrix
+from recallspark.session import ship_package
 
 # Item lists up to this size are broadcast (200,000 x 64 floats is 51 MB).
 DEFAULT_BROADCAST_BYTES = 256 << 20
@@ -84,14 +85,26 @@ class ItemLists:
 
 def id_tie_order(ids: pa.Array) -> np.ndarray:
     """Rank of every ID in the ID's own order; equal distances are broken by it."""
-    order = pc.array_sort_indices(ids)
+    if pa.types.is_struct(ids.type):
+        fields = ids.flatten()
+        table = pa.table({f"f{i}": f for i, f in enumerate(fields)})
+        order = pc.sort_indices(table, sort_keys=[(f"f{i}", "ascending") for i in range(len(fields))])
+    else:
+        order = pc.array_sort_indices(ids)
     tie = np.empty(len(ids), dtype=np.int64)
     tie[order.to_numpy()] = np.arange(len(ids))
     return tie
 
 
 def _search_one_batch(
-    batch: pa.RecordBatch, lists: ItemLists, k: int, nprobe: int, pad: bool, qcol: str, vcol: str
+    batch: pa.RecordBatch,
+    lists: ItemLists,
+    k: int,
+    nprobe: int,
+    pad: bool,
+    qcol: str,
+    vcol: str,
+    with_ties: bool = False,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     q = vectors_to_matrix(batch.column(vcol), lists.dim)
     m = batch.num_rows
@@ -99,7 +112,7 @@ def _search_one_batch(
     x, xnorm = lists.x64, lists.xnorm
     qnorm = np.einsum("ij,ij->i", q, q)
     if lists.centroids is None or nprobe >= ncell:
-        rows, cols, dist = exact_topk(q, x, k, tie=lists.tie, qnorm=qnorm, xnorm=xnorm)
+        rows, cols, dist = exact_topk(q, x, k, tie=lists.tie, qnorm=qnorm, xnorm=xnorm, with_ties=with_ties)
         counts = np.bincount(rows, minlength=m)
         starts = np.concatenate(([0], np.cumsum(counts)[:-1]))
         rank = np.arange(len(rows)) - starts[rows]
@@ -117,14 +130,16 @@ def _search_one_batch(
                 continue
             lo, hi = int(lists.offsets[cs[0]]), int(lists.offsets[cs[0] + 1])
             r, c, d = exact_topk(
-                q[rs], x[lo:hi], k, tie=lists.tie[lo:hi], qnorm=qnorm[rs], xnorm=xnorm[lo:hi]
+                q[rs], x[lo:hi], k, tie=lists.tie[lo:hi], qnorm=qnorm[rs], xnorm=xnorm[lo:hi],
+                with_ties=with_ties,
             )
             parts_r.append(rs[r])
             parts_c.append(c + lo)
             parts_d.append(d)
         if parts_r:
             rows, cols, dist, rank = merge_topk(
-                np.concatenate(parts_r), np.concatenate(parts_c), np.concatenate(parts_d), lists.tie, k, m
+                np.concatenate(parts_r), np.concatenate(parts_c), np.concatenate(parts_d), lists.tie, k, m,
+                with_ties,
             )
         else:
             rows = cols = rank = np.zeros(0, np.int64)
@@ -221,10 +236,16 @@ def search_broadcast(
     vector_col: str,
     item_type: T.DataType,
     pad: bool = False,
+    with_ties: bool = False,
 ) -> DataFrame:
-    """The broadcast plan: one pass over the query partitions, no shuffle."""
+    """The broadcast plan: one pass over the query partitions, no shuffle.
+
+    ``lists`` is an :class:`ItemLists` or a broadcast of one (to reuse a
+    broadcast across many searches).
+    """
     spark = queries.sparkSession
-    bc = spark.sparkContext.broadcast(lists)
+    ship_package(spark)
+    bc = lists if hasattr(lists, "value") else spark.sparkContext.broadcast(lists)
     qtype = queries.schema[query_col].dataType
     out_schema = _result_schema(qtype, item_type)
     arrow_schema = _arrow_schema(out_schema)
@@ -236,7 +257,7 @@ def search_broadcast(
             if batch.num_rows == 0:
                 continue
             rows, cols, dist, rank, valid = _search_one_batch(
-                batch, lst, k, nprobe, pad, query_col, vector_col
+                batch, lst, k, nprobe, pad, query_col, vector_col, with_ties
             )
             mask = pa.array(~valid)
             items = lst.ids.take(pa.array(cols)) if len(lst.ids) else pa.nulls(len(cols), lst.ids.type)
@@ -254,14 +275,18 @@ def search_broadcast(
     return q.mapInArrow(run, out_schema)
 
 
-def _finish(parts: DataFrame, key: list[str], k: int, pad: bool) -> DataFrame:
+def _finish(parts: DataFrame, key: list[str], k: int, pad: bool, with_ties: bool = False) -> DataFrame:
     """Merge partial top-k lists per query key, pad if asked, and repeat blocks by multiplicity.
 
     ``parts`` has the key columns, ``query_id``, ``mult``, ``item_id`` and
     ``distance`` (null for a query that met no items in some group).
     """
     w = Window.partitionBy(*key).orderBy(F.col("distance").asc_nulls_last(), F.col("item_id").asc_nulls_last())
-    ranked = parts.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= k)
+    ranked = parts.withColumn("rn", F.row_number().over(w))
+    if with_ties:
+        ranked = ranked.withColumn("_rk", F.rank().over(w)).where(F.col("_rk") <= k).drop("_rk")
+    else:
+        ranked = ranked.where(F.col("rn") <= k)
     real = F.col("distance").isNotNull()
     if pad:
         n_real = F.count("distance").over(Window.partitionBy(*key))
@@ -315,6 +340,7 @@ def search_sql(
     item_col: str,
     vector_col: str,
     pad: bool = False,
+    with_ties: bool = False,
 ) -> DataFrame:
     """The SQL plan: join on the cell, score with the distance expression, rank with a window."""
     dq = _distinct_queries(queries, query_col, vector_col)
@@ -328,7 +354,7 @@ def search_sql(
     pairs = probes.join(items, "cell", "left").select(
         "query_id", "vector", "mult", "item_id", squared_l2(F.col("vector"), F.col("ivec")).alias("distance")
     )
-    return _finish(pairs, ["query_id", "vector"], k, pad)
+    return _finish(pairs, ["query_id", "vector"], k, pad, with_ties)
 
 
 def search_partitioned(
@@ -341,6 +367,7 @@ def search_partitioned(
     item_col: str,
     vector_col: str,
     pad: bool = False,
+    with_ties: bool = False,
     item_block_rows: int = ITEM_BLOCK_ROWS,
     query_block_rows: int = QUERY_BLOCK_ROWS,
     seed: int = 17,
@@ -353,6 +380,7 @@ def search_partitioned(
     the skew of the cells.
     """
     spark = queries.sparkSession
+    ship_package(spark)
     dq = _distinct_queries(queries, query_col, vector_col).select(
         "query_id", "vector", "mult", F.xxhash64("vector").alias("h1"), F.hash("vector").alias("h2")
     )
@@ -418,7 +446,7 @@ def search_partitioned(
         q = vectors_to_matrix(left.column("vector"))
         x = vectors_to_matrix(right.column("vector"), q.shape[1])
         ids = right.column("item_id").combine_chunks()
-        rows, cols, dist = exact_topk(q, x, k, tie=id_tie_order(ids))
+        rows, cols, dist = exact_topk(q, x, k, tie=id_tie_order(ids), with_ties=with_ties)
         take_r = pa.array(rows)
         return pa.table(
             [
@@ -434,7 +462,7 @@ def search_partitioned(
 
     keys = ["cell", "ib", "qb"]
     parts = qside.groupBy(*keys).cogroup(iside.groupBy(*keys)).applyInArrow(group_topk, part_schema)
-    return _finish(parts, ["query_id", "h1", "h2"], k, pad)
+    return _finish(parts, ["query_id", "h1", "h2"], k, pad, with_ties)
 
 
 def knn_search(
@@ -450,6 +478,7 @@ def knn_search(
     plan: str = "auto",
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     dim: int = 64,
+    with_ties: bool = False,
 ) -> DataFrame:
     """The ``k`` nearest items of every query row, searching the ``nprobe`` nearest cells.
 
@@ -457,8 +486,12 @@ def knn_search(
     table); without ``centroids`` it is searched exhaustively and needs no
     ``cell``.  ``plan`` is ``auto`` (broadcast when the lists fit
     ``broadcast_bytes``, else partitioned), ``broadcast``, ``partitioned`` or
-    ``sql``.
+    ``sql``.  With ``with_ties`` every item at the ``k``-th distance is kept
+    too (so a query may get more than ``k`` rows); it cannot be combined with
+    ``pad``.
     """
+    if with_ties and pad:
+        raise ValueError("with_ties and pad cannot be combined")
     if k < 1:
         raise ValueError("k must be at least 1")
     if nprobe < 1:
@@ -466,16 +499,75 @@ def knn_search(
     if plan not in ("auto", "broadcast", "partitioned", "sql"):
         raise ValueError(f"unknown plan {plan!r}")
     if plan == "sql":
-        return search_sql(queries, lists, centroids, k, nprobe, query_col, item_col, vector_col, pad)
+        return search_sql(
+            queries, lists, centroids, k, nprobe, query_col, item_col, vector_col, pad, with_ties
+        )
     if plan == "partitioned":
-        return search_partitioned(queries, lists, centroids, k, nprobe, query_col, item_col, vector_col, pad)
+        return search_partitioned(
+            queries, lists, centroids, k, nprobe, query_col, item_col, vector_col, pad, with_ties
+        )
     if plan == "auto":
         dim = centroids.dim if centroids is not None else dim
         _, est = _estimated_bytes(lists, dim)
         if est > broadcast_bytes:
             return search_partitioned(
-                queries, lists, centroids, k, nprobe, query_col, item_col, vector_col, pad
+                queries, lists, centroids, k, nprobe, query_col, item_col, vector_col, pad, with_ties
             )
     collected = collect_lists(lists, item_col, vector_col, centroids, max(broadcast_bytes, 1))
     itype = lists.schema[item_col].dataType
-    return search_broadcast(queries, collected, k, nprobe, query_col, vector_col, itype, pad)
+    return search_broadcast(queries, collected, k, nprobe, query_col, vector_col, itype, pad, with_ties)
+
+
+class PreparedSearch:
+    """A search over fixed item lists, planned once and reused for many query sets.
+
+    The plan is chosen once from the lists' size; for the broadcast plan the
+    lists are collected and broadcast a single time, which suits a stream of
+    query batches against the same index.
+    """
+
+    def __init__(
+        self,
+        lists: DataFrame,
+        centroids: CentroidSet | None,
+        item_col: str,
+        vector_col: str = "vector",
+        broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+        dim: int = 64,
+    ):
+        self.lists = lists
+        self.centroids = centroids
+        self.item_col = item_col
+        self.vector_col = vector_col
+        self.item_type = lists.schema[item_col].dataType
+        width = centroids.dim if centroids is not None else dim
+        _, est = _estimated_bytes(lists, width)
+        self.plan = "broadcast" if est <= broadcast_bytes else "partitioned"
+        self._bc = None
+        if self.plan == "broadcast":
+            collected = collect_lists(lists, item_col, vector_col, centroids, max(broadcast_bytes, 1))
+            self._bc = lists.sparkSession.sparkContext.broadcast(collected)
+
+    def search(
+        self,
+        queries: DataFrame,
+        query_col: str,
+        k: int = 100,
+        nprobe: int = 10,
+        vector_col: str = "vector",
+        pad: bool = False,
+        with_ties: bool = False,
+    ) -> DataFrame:
+        if self._bc is not None:
+            return search_broadcast(
+                queries, self._bc, k, nprobe, query_col, vector_col, self.item_type, pad, with_ties
+            )
+        return search_partitioned(
+            queries.withColumnRenamed(vector_col, self.vector_col) if vector_col != self.vector_col else queries,
+            self.lists, self.centroids, k, nprobe, query_col, self.item_col, self.vector_col, pad, with_ties,
+        )
+
+    def close(self) -> None:
+        if self._bc is not None:
+            self._bc.unpersist()
+            self._bc = None
