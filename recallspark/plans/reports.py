@@ -56,7 +56,7 @@ def inverted_list_sizes(index: IvfIndex) -> DataFrame:
     out = cells_frame(spark, index.centroids).join(per_cell, "cell", "left").fillna(0, ["club_rows", "distinct_clubs"])
     total = F.sum("club_rows").over(Window.partitionBy())
     return out.select(
-        "cell", "club_rows", "distinct_clubs", (F.col("club_rows") / total).cast("double").alias("share")
+        "cell", "club_rows", "distinct_clubs", F.try_divide(F.col("club_rows"), total).cast("double").alias("share")
     )
 
 
@@ -136,7 +136,8 @@ def recall_by_nprobe(
     effective = sorted({min(int(p), ncell) for p in nprobes})
     top = max(effective)
     m = min(k, items.count())
-    q = _row_keyed(queries, query_col, vector_col).persist()
+    # Cut lineage so that every branch below sees the same row keys.
+    q = _row_keyed(queries, query_col, vector_col).checkpoint()
     lists = assign_cells(items.select(item_col, vector_col), centroids, vector_col).select(
         F.struct(F.col(item_col).alias("id"), F.col("cell")).alias("item"), vector_col
     )
@@ -149,18 +150,20 @@ def recall_by_nprobe(
         *[F.count(F.when(F.col("probe") < p, 1)).alias(f"h{p}") for p in effective]
     )
     everyone = q.select("qkey").join(per_query, "qkey", "left")
-    rec = [
-        (F.least(F.coalesce(F.col(f"h{p}"), F.lit(0)), F.lit(m)) / F.lit(m)).alias(f"r{p}") for p in effective
-    ]
-    scored = everyone.select(*rec)
-    stacked = scored.select(
-        F.explode(F.array(*[F.struct(F.lit(p).alias("nprobe"), F.col(f"r{p}").alias("recall")) for p in effective])).alias("s")
-    ).select("s.*")
-    return stacked.groupBy("nprobe").agg(
-        F.count(F.lit(1)).alias("players"),
-        F.avg("recall").cast("double").alias("mean_recall"),
-        F.min("recall").cast("double").alias("min_recall"),
-    ).select(F.col("nprobe").cast("int"), "players", "mean_recall", "min_recall")
+    # Hits capped at m, as integers: the mean is one exact division, independent of summation order.
+    capped = [F.least(F.coalesce(F.col(f"h{p}"), F.lit(0)), F.lit(m)).alias(f"h{p}") for p in effective]
+    stacked = everyone.select(*capped).select(
+        F.explode(F.array(*[F.struct(F.lit(p).alias("nprobe"), F.col(f"h{p}").alias("hits")) for p in effective])).alias("s")
+    ).select("s.nprobe", "s.hits")
+    agg = stacked.groupBy("nprobe").agg(
+        F.count(F.lit(1)).alias("players"), F.sum("hits").alias("total"), F.min("hits").alias("least")
+    )
+    return agg.select(
+        F.col("nprobe").cast("int"),
+        "players",
+        (F.col("total").cast("double") / (F.col("players") * F.lit(m)).cast("double")).alias("mean_recall"),
+        (F.col("least").cast("double") / F.lit(float(m))).alias("min_recall"),
+    )
 
 
 def nearest_item(

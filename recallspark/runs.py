@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recallspark.functions.schema import to_result_schema
-from recallspark.functions.vectors import to_vectors
+from recallspark.functions.vectors import to_vectors, valid_vector
 from recallspark.operators.cells import assign_cells, collect_centroids, distances_to_centroids, probe_cells
 from recallspark.operators.index import IvfIndex, exact_knn
 from recallspark.operators.training import default_nlist, train_centroids, training_sample
@@ -58,6 +58,7 @@ def supplied_index(spark: SparkSession, tables_dir: str) -> IvfIndex:
 
 def embedding_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     emb = table(spark, tables_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    emb = emb.where(valid_vector(F.col("vector"), 64))
     return emb.where(F.col("vec_id") % 5 == 0), emb.where(F.col("vec_id") % 5 != 0)
 
 
