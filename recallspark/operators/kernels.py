@@ -23,7 +23,6 @@ import pyarrow as pa
 ERR_FACTOR = 1e-12
 Q_TILE = 1024
 X_TILE = 4096
-RESCORE_TILE = 65536
 
 
 def vectors_to_matrix(arr: pa.Array | pa.ChunkedArray, dim: int | None = None) -> np.ndarray:
@@ -43,15 +42,6 @@ def vectors_to_matrix(arr: pa.Array | pa.ChunkedArray, dim: int | None = None) -
     return flat.astype(np.float64, copy=False).reshape(n, width)
 
 
-def ordered_sq_l2(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Row-wise squared distance of paired rows, summed in position order (sequentially)."""
-    diff = a - b
-    diff *= diff
-    if diff.shape[1] == 0:
-        return np.zeros(diff.shape[0])
-    return np.cumsum(diff, axis=1)[:, -1]
-
-
 def all_pairs_ordered(q: np.ndarray, x: np.ndarray) -> np.ndarray:
     """Full ``len(q) x len(x)`` matrix of ordered squared distances (for small ``x``)."""
     out = np.zeros((q.shape[0], x.shape[0]))
@@ -61,12 +51,18 @@ def all_pairs_ordered(q: np.ndarray, x: np.ndarray) -> np.ndarray:
     return out
 
 
-def _rescore(q: np.ndarray, x: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
-    out = np.empty(len(rows))
-    for s in range(0, len(rows), RESCORE_TILE):
-        e = s + RESCORE_TILE
-        out[s:e] = ordered_sq_l2(q[rows[s:e]], x[cols[s:e]])
-    return out
+def _rescore(qT: np.ndarray, xT: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
+    """Ordered squared distances of the pairs ``(q[rows], x[cols])``, from transposed matrices.
+
+    One position at a time, added left to right: the same order (and the same
+    bits) as the SQL definition, with only pair-length temporaries.
+    """
+    acc = np.zeros(len(rows))
+    for j in range(qT.shape[0]):
+        d = qT[j][rows] - xT[j][cols]
+        d *= d
+        acc += d
+    return acc
 
 
 def _first_k_per_row(
@@ -86,6 +82,70 @@ def _first_k_per_row(
     return dist <= kth[rows]
 
 
+def topk_over_blocks(
+    q: np.ndarray,
+    x: np.ndarray,
+    blocks: list[tuple[np.ndarray, int, int, np.ndarray]],
+    n_slots: int,
+    k: int,
+    tie: np.ndarray,
+    qnorm: np.ndarray,
+    xnorm: np.ndarray,
+    with_ties: bool = False,
+    xT: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Exact top-``k`` of every query row over the item ranges that are its candidates.
+
+    ``blocks`` lists ``(rows, lo, hi, slot)``: the query rows ``rows`` have
+    the items ``x[lo:hi]`` as candidates, and ``slot`` numbers the block for
+    each of those rows (a row's blocks use distinct slots below ``n_slots``).
+
+    Pass 1 scores every block with a matrix product and keeps the ``k``
+    smallest approximate distances per row and slot, which gives each row's
+    ``k``-th smallest approximate distance over all its candidates.  Pass 2
+    keeps every candidate within the error margin of it; only those (about
+    ``k`` per row) are rescored with the ordered sum, sorted by
+    ``(distance, tie)`` and cut to ``k`` (or to the ``k``-th distance with
+    ``with_ties``).
+    """
+    m = q.shape[0]
+    empty = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+    if m == 0 or k <= 0 or not blocks:
+        return empty
+    slab = np.full((m, n_slots * k), np.inf)
+    scored = []
+    xmax = 0.0
+    for rows, lo, hi, slot in blocks:
+        if hi <= lo:
+            continue
+        xmax = max(xmax, float(np.sqrt(xnorm[lo:hi].max())))
+        approx = qnorm[rows, None] + xnorm[None, lo:hi] - 2.0 * (q[rows] @ x[lo:hi].T)
+        kk = min(k, hi - lo)
+        best = np.partition(approx, kk - 1, axis=1)[:, :kk] if hi - lo > kk else approx
+        cols = slot[:, None] * k + np.arange(kk)[None, :]
+        slab[rows[:, None], cols] = best
+        scored.append((rows, lo, approx))
+    if not scored:
+        return empty
+    width = slab.shape[1]
+    kth = np.partition(slab, k - 1, axis=1)[:, k - 1] if width > k else slab.max(axis=1)
+    thr = kth + 2.0 * ERR_FACTOR * (np.sqrt(qnorm) + xmax) ** 2
+    cand_r, cand_c = [], []
+    for rows, lo, approx in scored:
+        r, c = np.nonzero(approx <= thr[rows, None])
+        cand_r.append(rows[r])
+        cand_c.append(c + lo)
+    r = np.concatenate(cand_r)
+    c = np.concatenate(cand_c)
+    if xT is None:
+        xT = np.ascontiguousarray(x.T)
+    d = _rescore(np.ascontiguousarray(q.T), xT, r, c)
+    order = np.lexsort((tie[c], d, r))
+    r, c, d = r[order], c[order], d[order]
+    keep = _first_k_per_row(r, k, m, d, with_ties)
+    return r[keep], c[keep], d[keep]
+
+
 def exact_topk(
     q: np.ndarray,
     x: np.ndarray,
@@ -94,6 +154,7 @@ def exact_topk(
     qnorm: np.ndarray | None = None,
     xnorm: np.ndarray | None = None,
     with_ties: bool = False,
+    xT: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` rows of ``x`` nearest to each row of ``q``.
 
@@ -109,8 +170,8 @@ def exact_topk(
     if tie is None:
         tie = np.arange(n)
     kk = min(k, n)
-    if n <= max(kk, 32):
-        # Few candidates: score every pair exactly.
+    if n <= 32:
+        # Few candidates (centres, tiny lists): score every pair exactly.
         d = all_pairs_ordered(q, x)
         rows = np.repeat(np.arange(m), n)
         cols = np.tile(np.arange(n), m)
@@ -119,49 +180,24 @@ def exact_topk(
         rows, cols, dist = rows[order], cols[order], dist[order]
         keep = _first_k_per_row(rows, kk, m, dist, with_ties)
         return rows[keep], cols[keep], dist[keep]
-
     if qnorm is None:
         qnorm = np.einsum("ij,ij->i", q, q)
     if xnorm is None:
         xnorm = np.einsum("ij,ij->i", x, x)
-    xmax = float(np.sqrt(xnorm.max()))
+    if xT is None:
+        xT = np.ascontiguousarray(x.T)
     out_r, out_c, out_d = [], [], []
+    tiles = [(x0, min(n, x0 + X_TILE)) for x0 in range(0, n, X_TILE)]
     for q0 in range(0, m, Q_TILE):
-        qt = q[q0 : q0 + Q_TILE]
-        qn = qnorm[q0 : q0 + Q_TILE]
-        mt = qt.shape[0]
-        margin = 2.0 * ERR_FACTOR * (np.sqrt(qn) + xmax) ** 2
-        cand_r, cand_c, cand_a = [], [], []
-        for x0 in range(0, n, X_TILE):
-            xt = x[x0 : x0 + X_TILE]
-            approx = qn[:, None] + xnorm[None, x0 : x0 + X_TILE] - 2.0 * (qt @ xt.T)
-            nt = xt.shape[0]
-            if nt > kk:
-                thr = np.partition(approx, kk - 1, axis=1)[:, kk - 1] + margin
-                r, c = np.nonzero(approx <= thr[:, None])
-            else:
-                r = np.repeat(np.arange(mt), nt)
-                c = np.tile(np.arange(nt), mt)
-            cand_r.append(r)
-            cand_c.append(c + x0)
-            cand_a.append(approx[r, c])
-        r = np.concatenate(cand_r)
-        c = np.concatenate(cand_c)
-        a = np.concatenate(cand_a)
-        order = np.lexsort((a, r))
-        r, c, a = r[order], c[order], a[order]
-        counts = np.bincount(r, minlength=mt)
-        starts = np.concatenate(([0], np.cumsum(counts)[:-1]))
-        kth = a[starts + kk - 1]
-        keep = a <= (kth + margin)[r]
-        r, c = r[keep], c[keep]
-        d = _rescore(qt, x, r, c)
-        order = np.lexsort((tie[c], d, r))
-        r, c, d = r[order], c[order], d[order]
-        keep = _first_k_per_row(r, kk, mt, d, with_ties)
-        out_r.append(r[keep] + q0)
-        out_c.append(c[keep])
-        out_d.append(d[keep])
+        q1 = min(m, q0 + Q_TILE)
+        rows = np.arange(q1 - q0)
+        blocks = [(rows, lo, hi, np.full(len(rows), i)) for i, (lo, hi) in enumerate(tiles)]
+        r, c, d = topk_over_blocks(
+            q[q0:q1], x, blocks, len(tiles), kk, tie, qnorm[q0:q1], xnorm, with_ties, xT
+        )
+        out_r.append(r + q0)
+        out_c.append(c)
+        out_d.append(d)
     return np.concatenate(out_r), np.concatenate(out_c), np.concatenate(out_d)
 
 

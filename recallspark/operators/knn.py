@@ -37,7 +37,7 @@ from pyspark.sql import types as T
 
 from recallspark.functions.vectors import squared_l2
 from recallspark.operators.cells import CentroidSet, _arrow_schema, probe_cells
-from recallspark.operators.kernels import exact_topk, merge_topk, pad_ranks, vectors_to_matrix
+from recallspark.operators.kernels import X_TILE, Q_TILE, exact_topk, pad_ranks, topk_over_blocks, vectors_to_matrix
 from recallspark.session import ship_package
 
 # Item lists up to this size are broadcast (200,000 x 64 floats is 51 MB).
@@ -59,11 +59,11 @@ class ItemLists:
     tie: np.ndarray
     _x64: np.ndarray | None = field(default=None, repr=False)
     _xnorm: np.ndarray | None = field(default=None, repr=False)
+    _xT: np.ndarray | None = field(default=None, repr=False)
 
     def __getstate__(self):
         state = dict(self.__dict__)
-        state["_x64"] = None
-        state["_xnorm"] = None
+        state["_x64"] = state["_xnorm"] = state["_xT"] = None
         return state
 
     @property
@@ -76,6 +76,12 @@ class ItemLists:
             self._x64 = self.vectors.astype(np.float64)
         return self._x64
 
+    @property
+    def xT(self) -> np.ndarray:
+        if self._xT is None:
+            self._xT = np.ascontiguousarray(self.x64.T)
+        return self._xT
+
     @property
     def xnorm(self) -> np.ndarray:
         if self._xnorm is None:
@@ -96,6 +102,54 @@ def id_tie_order(ids: pa.Array) -> np.ndarray:
     return tie
 
 
+def _ivf_topk(
+    q: np.ndarray, qnorm: np.ndarray, lists: ItemLists, k: int, nprobe: int, with_ties: bool
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Top-``k`` over the ``nprobe`` nearest cells of every query row, in chunks of rows.
+
+    Every probed cell (split into tiles when large) becomes one block of
+    :func:`topk_over_blocks`, so each row's candidates are scored with matrix
+    products per cell and only its final shortlist is rescored exactly.
+    """
+    m = q.shape[0]
+    x, xnorm = lists.x64, lists.xnorm
+    sizes = np.diff(lists.offsets)
+    out_r, out_c, out_d = [], [], []
+    for q0 in range(0, m, Q_TILE):
+        q1 = min(m, q0 + Q_TILE)
+        qc, qn = q[q0:q1], qnorm[q0:q1]
+        pr, pcell, _ = exact_topk(qc, lists.centroids, nprobe)
+        keep = sizes[pcell] > 0
+        pr, pcell = pr[keep], pcell[keep]
+        # Slot of each (row, cell tile): its position among the row's blocks.
+        order = np.lexsort((pcell, pr))
+        pr, pcell = pr[order], pcell[order]
+        n_tiles = np.maximum(1, -(-sizes // X_TILE))[pcell]
+        first_slot = np.cumsum(n_tiles) - n_tiles
+        row_first = np.zeros(q1 - q0, np.int64)
+        if len(pr):
+            starts = np.concatenate(([0], np.flatnonzero(np.diff(pr)) + 1))
+            row_first[pr[starts]] = first_slot[starts]
+        slot0 = first_slot - row_first[pr]
+        n_slots = int((slot0 + n_tiles).max()) if len(pr) else 0
+        by_cell = np.argsort(pcell, kind="stable")
+        blocks = []
+        cells_sorted = pcell[by_cell]
+        bounds = np.flatnonzero(np.diff(cells_sorted)) + 1
+        for idx in np.split(by_cell, bounds):
+            if len(idx) == 0:
+                continue
+            cell = int(pcell[idx[0]])
+            lo, hi = int(lists.offsets[cell]), int(lists.offsets[cell + 1])
+            for t, t0 in enumerate(range(lo, hi, X_TILE)):
+                blocks.append((pr[idx], t0, min(hi, t0 + X_TILE), slot0[idx] + t))
+        r, c, d = topk_over_blocks(qc, x, blocks, n_slots, k, lists.tie, qn, xnorm, with_ties, lists.xT)
+        out_r.append(r + q0)
+        out_c.append(c)
+        out_d.append(d)
+    return np.concatenate(out_r), np.concatenate(out_c), np.concatenate(out_d)
+
+
 def _search_one_batch(
     batch: pa.RecordBatch,
     lists: ItemLists,
@@ -112,38 +166,14 @@ def _search_one_batch(
     x, xnorm = lists.x64, lists.xnorm
     qnorm = np.einsum("ij,ij->i", q, q)
     if lists.centroids is None or nprobe >= ncell:
-        rows, cols, dist = exact_topk(q, x, k, tie=lists.tie, qnorm=qnorm, xnorm=xnorm, with_ties=with_ties)
-        counts = np.bincount(rows, minlength=m)
-        starts = np.concatenate(([0], np.cumsum(counts)[:-1]))
-        rank = np.arange(len(rows)) - starts[rows]
+        rows, cols, dist = exact_topk(
+            q, x, k, tie=lists.tie, qnorm=qnorm, xnorm=xnorm, with_ties=with_ties, xT=lists.xT
+        )
     else:
-        pr, pcell, _ = exact_topk(q, lists.centroids, nprobe)
-        sizes = np.diff(lists.offsets)
-        keep = sizes[pcell] > 0
-        pr, pcell = pr[keep], pcell[keep]
-        order = np.argsort(pcell, kind="stable")
-        pr, pcell = pr[order], pcell[order]
-        parts_r, parts_c, parts_d = [], [], []
-        bounds = np.flatnonzero(np.diff(pcell)) + 1
-        for rs, cs in zip(np.split(pr, bounds), np.split(pcell, bounds)):
-            if len(rs) == 0:
-                continue
-            lo, hi = int(lists.offsets[cs[0]]), int(lists.offsets[cs[0] + 1])
-            r, c, d = exact_topk(
-                q[rs], x[lo:hi], k, tie=lists.tie[lo:hi], qnorm=qnorm[rs], xnorm=xnorm[lo:hi],
-                with_ties=with_ties,
-            )
-            parts_r.append(rs[r])
-            parts_c.append(c + lo)
-            parts_d.append(d)
-        if parts_r:
-            rows, cols, dist, rank = merge_topk(
-                np.concatenate(parts_r), np.concatenate(parts_c), np.concatenate(parts_d), lists.tie, k, m,
-                with_ties,
-            )
-        else:
-            rows = cols = rank = np.zeros(0, np.int64)
-            dist = np.zeros(0)
+        rows, cols, dist = _ivf_topk(q, qnorm, lists, k, nprobe, with_ties)
+    counts = np.bincount(rows, minlength=m)
+    starts = np.concatenate(([0], np.cumsum(counts)[:-1]))
+    rank = np.arange(len(rows)) - starts[rows]
     valid = np.ones(len(rows), dtype=bool)
     if pad:
         pad_r, pad_rank = pad_ranks(rows, m, k)
