@@ -398,8 +398,8 @@ def search_partitioned(
     vector_col: str,
     pad: bool = False,
     with_ties: bool = False,
-    item_block_rows: int = ITEM_BLOCK_ROWS,
-    query_block_rows: int = QUERY_BLOCK_ROWS,
+    item_block_rows: int | None = None,
+    query_block_rows: int | None = None,
     seed: int = 17,
 ) -> DataFrame:
     """The partitioned plan for item sets too large to broadcast.
@@ -411,6 +411,8 @@ def search_partitioned(
     """
     spark = queries.sparkSession
     ship_package(spark)
+    item_block_rows = item_block_rows or ITEM_BLOCK_ROWS
+    query_block_rows = query_block_rows or QUERY_BLOCK_ROWS
     dq = _distinct_queries(queries, query_col, vector_col).select(
         "query_id", "vector", "mult", F.xxhash64("vector").alias("h1"), F.hash("vector").alias("h2")
     )

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from recallspark.functions.ids import NUMERIC_ID_PATTERN
 from recallspark.functions.vectors import DEFAULT_DIM, INF
+from recallspark.session import path_exists
 
 FOLDERS = ("players", "clubs")
 PART_FILE_GLOB = "*part-*"
@@ -82,11 +83,19 @@ def read_lines(spark: SparkSession, root: str, folders: Sequence[str] = FOLDERS)
     ``path`` (relative to ``root``) and ``pos`` (scan position).
     """
     root = root.rstrip("/")
-    text = (
-        spark.read.option("lineSep", "\n")
-        .option("pathGlobFilter", PART_FILE_GLOB)
-        .text([f"{root}/{f}" for f in folders])
-    )
+    present = [f"{root}/{f}" for f in folders if path_exists(spark, f"{root}/{f}")]
+    if not present:
+        text = spark.createDataFrame([], "value string").select(
+            "value",
+            F.struct(
+                F.lit(None).cast("string").alias("file_path"),
+                F.lit(None).cast("string").alias("file_name"),
+                F.lit(None).cast("bigint").alias("file_block_start"),
+                F.lit(None).cast("timestamp").alias("file_modification_time"),
+            ).alias("_metadata"),
+        )
+    else:
+        text = spark.read.option("lineSep", "\n").option("pathGlobFilter", PART_FILE_GLOB).text(present)
     return with_positions(_line_rows(text, folders))
 
 
