@@ -21,8 +21,10 @@ import numpy as np
 import pyarrow as pa
 
 ERR_FACTOR = 1e-12
-Q_TILE = 1024
+Q_TILE = 512
 X_TILE = 4096
+# Approximate-distance matrices kept between the two passes; beyond this they are recomputed.
+CACHE_BYTES = 64 << 20
 
 
 def vectors_to_matrix(arr: pa.Array | pa.ChunkedArray, dim: int | None = None) -> np.ndarray:
@@ -115,23 +117,32 @@ def topk_over_blocks(
     slab = np.full((m, n_slots * k), np.inf)
     scored = []
     xmax = 0.0
+    cached = 0
+
+    def approximate(rows, lo, hi):
+        return qnorm[rows, None] + xnorm[None, lo:hi] - 2.0 * (q[rows] @ x[lo:hi].T)
+
     for rows, lo, hi, slot in blocks:
         if hi <= lo:
             continue
         xmax = max(xmax, float(np.sqrt(xnorm[lo:hi].max())))
-        approx = qnorm[rows, None] + xnorm[None, lo:hi] - 2.0 * (q[rows] @ x[lo:hi].T)
+        approx = approximate(rows, lo, hi)
         kk = min(k, hi - lo)
         best = np.partition(approx, kk - 1, axis=1)[:, :kk] if hi - lo > kk else approx
         cols = slot[:, None] * k + np.arange(kk)[None, :]
         slab[rows[:, None], cols] = best
-        scored.append((rows, lo, approx))
+        keep = cached + approx.nbytes <= CACHE_BYTES
+        cached += approx.nbytes if keep else 0
+        scored.append((rows, lo, hi, approx if keep else None))
     if not scored:
         return empty
     width = slab.shape[1]
     kth = np.partition(slab, k - 1, axis=1)[:, k - 1] if width > k else slab.max(axis=1)
     thr = kth + 2.0 * ERR_FACTOR * (np.sqrt(qnorm) + xmax) ** 2
     cand_r, cand_c = [], []
-    for rows, lo, approx in scored:
+    for rows, lo, hi, approx in scored:
+        if approx is None:
+            approx = approximate(rows, lo, hi)
         r, c = np.nonzero(approx <= thr[rows, None])
         cand_r.append(rows[r])
         cand_c.append(c + lo)
