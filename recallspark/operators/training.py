@@ -1,9 +1,10 @@
 """k-means training of the cell centres, as Spark jobs.
 
-Every round is one distributed pass: each point is assigned to its nearest
-centre (``mapInArrow`` with the broadcast centres) and a ``groupBy(cell)``
-adds up the coordinates with map-side partial aggregation.  Only the
-``nlist x dim`` sums come back to the driver.
+Every round is one distributed pass: each task assigns its points to the
+nearest centre (``mapInArrow`` with the broadcast centres) and adds them up
+per cell in NumPy, so at most ``nlist`` partial rows per partition are
+shuffled to a ``groupBy(cell)``.  Only the ``nlist x dim`` sums come back to
+the driver.
 
 Reproducibility: coordinates are summed in fixed point, ``floor(x * scale)``
 as 64-bit integers, so a round's result does not depend on row order or
@@ -18,10 +19,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from recallspark.operators.cells import CentroidSet, assign_cells
+from recallspark.operators.cells import CentroidSet, _arrow_schema, _broadcast
+from recallspark.operators.kernels import exact_topk, vectors_to_matrix
 
 FIXED_POINT_SCALE = float(1 << 20)
 POINTS_PER_CELL = 256
@@ -75,14 +80,50 @@ def initial_centres(
     return np.array([[float(v) for v in r[0]] for r in rows], dtype=np.float64)
 
 
+def cell_partial_sums(points: DataFrame, centres: CentroidSet, scale: float, vector_col: str = "vector") -> DataFrame:
+    """Per partition, the member count and fixed-point coordinate sums of every cell.
+
+    Each task assigns its points to the nearest centre and adds them up in
+    NumPy (64-bit integers, so the sums are exact), emitting at most ``nlist``
+    rows; only these partial rows are shuffled to the per-cell aggregation.
+    """
+    dim = centres.dim
+    bc = _broadcast(points, centres)
+    fields = [T.StructField("cell", T.LongType()), T.StructField("n", T.LongType())] + [
+        T.StructField(f"s{i}", T.LongType()) for i in range(dim)
+    ]
+    out_schema = T.StructType(fields)
+    arrow_schema = _arrow_schema(out_schema)
+
+    def partial(batches):
+        cs: CentroidSet = bc.value
+        counts = np.zeros(len(cs), dtype=np.int64)
+        sums = np.zeros((len(cs), cs.dim), dtype=np.int64)
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            q = vectors_to_matrix(batch.column(vector_col), cs.dim)
+            rows, cols, _ = exact_topk(q, cs.matrix, 1)
+            fixed = np.floor(q[rows].astype(np.float64) * scale).astype(np.int64)
+            counts += np.bincount(cols, minlength=len(cs))
+            np.add.at(sums, cols, fixed)
+        hit = np.nonzero(counts)[0]
+        if len(hit) == 0:
+            return
+        arrays = [pa.array(cs.cells[hit].astype(np.int64)), pa.array(counts[hit])] + [
+            pa.array(sums[hit, i]) for i in range(cs.dim)
+        ]
+        yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
+    return points.select(vector_col).mapInArrow(partial, out_schema)
+
+
 def lloyd_round(points: DataFrame, centres: CentroidSet, scale: float, vector_col: str = "vector"):
     """One assignment and update; returns the new centre matrix and the member counts."""
     dim = centres.dim
-    assigned = assign_cells(points.select(vector_col), centres, vector_col)
-    aggs = [F.count(F.lit(1)).alias("n")] + [
-        F.sum(F.floor(F.col(vector_col)[i] * F.lit(scale))).alias(f"s{i}") for i in range(dim)
-    ]
-    rows = assigned.groupBy("cell").agg(*aggs).collect()
+    partials = cell_partial_sums(points, centres, scale, vector_col)
+    aggs = [F.sum("n").alias("n")] + [F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)]
+    rows = partials.groupBy("cell").agg(*aggs).collect()
     new = centres.matrix.copy()
     members = np.zeros(len(centres), dtype=np.int64)
     index = {int(c): i for i, c in enumerate(centres.cells)}
@@ -119,7 +160,9 @@ def train_centroids(
         raise ValueError(f"k-means needs at least nlist={nlist} items, got {total}")
     use_sample = points_per_cell is not None and total > points_per_cell * nlist
     train = training_sample(pts, nlist, points_per_cell, seed, id_col, vector_col) if use_sample else pts
-    train = train.checkpoint()
+    # The checkpoint cuts the lineage (a lost executor rereads it); the cache
+    # on top spares every round the decoding of the checkpoint files.
+    train = train.checkpoint().persist(StorageLevel.MEMORY_AND_DISK)
     init = initial_centres(train, nlist, seed, id_col, vector_col)
     cells = np.arange(nlist, dtype=np.int64)
     centres = CentroidSet(cells=cells, matrix=init)
@@ -130,7 +173,8 @@ def train_centroids(
     stages = [train, pts] if use_sample and rounds is None else [train]
     for stage in stages:
         if stage is pts:
-            stage = pts.checkpoint()
+            train.unpersist()
+            stage = pts.checkpoint().persist(StorageLevel.MEMORY_AND_DISK)
         converged = False
         for _ in range(limit):
             new, members = lloyd_round(stage, centres, scale, vector_col)
@@ -140,4 +184,5 @@ def train_centroids(
             if rounds is None and not moved:
                 converged = True
                 break
+        stage.unpersist()
     return TrainedCentres(centroids=centres, members=members, rounds=done, converged=converged)
