@@ -37,16 +37,36 @@ def is_bad(c: Column) -> Column:
     return c.isNull() | ~(F.abs(c) < F.lit(INF))
 
 
+# The checks over many coordinate columns are written as one SQL expression:
+# Catalyst parses it in a single call instead of one driver round trip per
+# column and operator, and the resulting plan is the same.
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _finite_sql(name: str) -> str:
+    c = _quoted(name)
+    return f"({c} IS NOT NULL AND abs({c}) < CAST('Infinity' AS DOUBLE))"
+
+
+def _bad_sql(name: str) -> str:
+    c = _quoted(name)
+    return f"({c} IS NULL OR NOT (abs({c}) < CAST('Infinity' AS DOUBLE)))"
+
+
+def _any_null_sql(cols: Sequence[str]) -> str:
+    return "(" + " OR ".join(f"{_quoted(c)} IS NULL" for c in cols) + ")" if cols else "false"
+
+
 def all_finite(cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for name in cols:
-        cond = cond & is_finite(F.col(name))
-    return cond
+    return F.expr(" AND ".join(_finite_sql(c) for c in cols) if cols else "true")
 
 
 def vector_from_columns(cols: Sequence[str]) -> Column:
     """The coordinates as one ``array<float>`` in column order."""
-    return F.array(*[F.col(c).cast("float") for c in cols])
+    return F.expr("array(" + ", ".join(f"CAST({_quoted(c)} AS FLOAT)" for c in cols) + ")")
 
 
 def valid_vector(vec: Column, dim: int = DEFAULT_DIM) -> Column:
@@ -85,16 +105,13 @@ def bad_vector_rows(df: DataFrame, source: str, dim: int = DEFAULT_DIM) -> DataF
     ``first_bad`` is the 1-based position of the first one.
     """
     ident, coords = split_wide(df, dim)
-    bad = [is_bad(F.col(c)) for c in coords]
-    any_null = F.lit(False)
-    for c in coords:
-        any_null = any_null | F.col(c).isNull()
-    bad_count = sum((b.cast("int") for b in bad[1:]), bad[0].cast("int"))
-    first_bad = F.coalesce(*[F.when(b, F.lit(i + 1)) for i, b in enumerate(bad)])
+    bad = [_bad_sql(c) for c in coords]
+    bad_count = F.expr(" + ".join(f"CAST({b} AS INT)" for b in bad))
+    first_bad = F.expr("coalesce(" + ", ".join(f"CASE WHEN {b} THEN {i + 1} END" for i, b in enumerate(bad)) + ")")
     return df.where(~all_finite(coords)).select(
         F.lit(source).alias("source"),
         F.col(ident).cast("string").alias("id"),
-        F.when(any_null, F.lit("null_coordinate")).otherwise(F.lit("not_finite")).alias("reason"),
+        F.when(F.expr(_any_null_sql(coords)), F.lit("null_coordinate")).otherwise(F.lit("not_finite")).alias("reason"),
         bad_count.cast("int").alias("bad_count"),
         first_bad.cast("int").alias("first_bad"),
     )
@@ -102,13 +119,9 @@ def bad_vector_rows(df: DataFrame, source: str, dim: int = DEFAULT_DIM) -> DataF
 
 def vector_status(coords: Sequence[str]) -> Column:
     """One status per row: ``null_coordinate``, ``not_finite``, ``valid_zero`` or ``valid``."""
-    any_null = F.lit(False)
-    all_zero = F.lit(True)
-    for c in coords:
-        any_null = any_null | F.col(c).isNull()
-        all_zero = all_zero & (F.col(c) == 0)
+    all_zero = F.expr(" AND ".join(f"{_quoted(c)} = 0" for c in coords) if coords else "true")
     return (
-        F.when(any_null, F.lit("null_coordinate"))
+        F.when(F.expr(_any_null_sql(coords)), F.lit("null_coordinate"))
         .when(~all_finite(coords), F.lit("not_finite"))
         .when(all_zero, F.lit("valid_zero"))
         .otherwise(F.lit("valid"))
