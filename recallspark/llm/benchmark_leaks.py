@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallspark.llm.text_batches import TextSlice, text_slices
-from recallspark.llm.text_columns import with_text_columns
+from recallspark.llm.text_columns import keep_rows, with_text_columns
 
 #: Shortest run of words that counts as common.
 SEED_WORDS = 5
@@ -135,6 +135,11 @@ def with_leaks(
     return out
 
 
+def drop_leaking(df: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``df`` whose text holds no benchmark item, unchanged."""
+    return keep_rows(df, text, lambda rows: with_leaks(rows, benchmark, text), F.size("leaks") == 0)
+
+
 def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item found in it."""
     marked = with_leaks(documents.select("doc_id", "text"), benchmark)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recallspark.llm.text_batches import IS_SPACE, TextSlice, mix, prefix_hashes, span_hashes
-from recallspark.llm.text_columns import with_text_columns
+from recallspark.llm.text_columns import keep_rows, with_text_columns
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_stops", "n_other", "n_stutters")
 SYMBOLS = b"#*$%&|<>"
@@ -170,6 +170,11 @@ def judge_quality(df: DataFrame, text: str = "text", keep_from: float = 0.5) ->
     )
 
 
+def keep_good(df: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``df`` whose text the votes find good, unchanged."""
+    return keep_rows(df, text, lambda rows: judge_quality(rows, text), F.col("kept"))
+
+
 def base_failed() -> Column:
     """Texts of under ten words, or with over a fifth of their words in repeated windows, are not worth judging."""
     return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from recallspark.llm.text_batches import TextSlice
 from recallspark.llm.text_columns import with_text_columns
 
-#: Maps a slice to the minimum of each passage and the passage's document number, in text order.
+#: Maps a slice to its minima and their document numbers, one for each run of passages that share one, in text order.
 Minima = Callable[[TextSlice], tuple[np.ndarray, np.ndarray]]
 
 
@@ -53,8 +53,6 @@ def search_notes(texts: DataFrame, minima: Minima, within: bool) -> DataFrame:
     def start():
         def listed(piece: TextSlice) -> list[pa.Array]:
             values, documents = minima(piece)
-            at = run_starts(values, documents)
-            values, documents = values[at], documents[at]
             order = np.lexsort((values, documents))
             values, documents = values[order], documents[order]
             new = run_starts(values, documents)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recallspark.llm.text_batches import TextSlice, text_slices
@@ -38,3 +39,11 @@ def with_text_columns(df: DataFrame, text: str, added: str, start: Callable[[],
     quoted = [df["`" + name.replace("`", "``") + "`"] for name in names]
     source = df.select(df[text].cast("string").alias("_text"), *quoted)
     return source.mapInArrow(run, StructType([*kept, *new]))
+
+
+def keep_rows(df: DataFrame, text: str, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """The rows of ``df`` for which ``condition`` holds on what ``judge`` adds to the text; all columns stay as they are."""
+    rest = [df["`" + name.replace("`", "``") + "`"] for name in df.columns if name != text]
+    packed = df.select(F.struct(F.lit(0).alias("_"), *rest).alias("_row"), df[text])
+    kept = judge(packed).where(condition)
+    return kept.select(*[kept[text] if name == text else kept["_row"][name].alias(name) for name in df.columns])

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recallspark.llm.repeat_search import search_notes, sliding_minimum
+from recallspark.llm.repeat_search import run_starts, search_notes, sliding_minimum
 from recallspark.llm.text_batches import TextSlice, Words, gram_hashes, text_slices
 from recallspark.session import ship_package
 
@@ -33,7 +33,9 @@ def _minima(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _slice_minima(piece: TextSlice) -> tuple[np.ndarray, np.ndarray]:
-    return _minima(piece.words())[:2]
+    minima, documents, _ = _minima(piece.words())
+    at = run_starts(minima, documents)
+    return minima[at], documents[at]
 
 
 def _shared_windows(batches):
