@@ -41,12 +41,8 @@ def _shared_base(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run, inside the shared checkpoint area."""
-    base = _shared_base(spark)
-    path = f"{base}/recallspark/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """The path of a fresh folder for one run, inside the shared checkpoint area; Spark's writers create it."""
+    return f"{_shared_base(spark)}/recallspark/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def local_path(path: str) -> str:
