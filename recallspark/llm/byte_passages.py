@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from recallspark.llm.repeat_search import run_starts, search_notes, sliding_minimum
 from recallspark.llm.suffix_groups import suffix_array
 from recallspark.llm.text_batches import TextSlice, gram_hashes, mix, prefix_hashes, span_hashes, text_slices
-from recallspark.session import ship_package
+from recallspark.session import new_workspace, ship_package
 
 #: Bytes in a repeated string, and in the grams whose minimum stands for it.
 LENGTH = 100
@@ -167,9 +167,13 @@ def repeated_stretches(df: DataFrame, key: str = "doc_id", text: str = "text") -
     ship_package(df.sparkSession)
     texts = df.select(df[key].cast("long").alias("key"), df[text].cast("string").alias("text")).where("key is not null")
     notes = search_notes(texts, _minima, within=True)
-    noted = texts.join(notes.where("first is null"), "key").select("key", "text", "shared")
+    # A left join, here as in the final cut, so that the texts can be shuffled once for both.
+    noted = texts.join(notes.select("key", "shared"), "key", "left").select("key", "text", "shared")
     schema = "key long, at int, minimum long, hash long, gram int, bytes binary"
-    regions = noted.mapInArrow(_shared_regions, schema).withColumn("size", F.length("bytes"))
+    # Used three times below; the table is compressed and small next to the texts.
+    folder = new_workspace(df.sparkSession, "regions")
+    noted.mapInArrow(_shared_regions, schema).write.option("compression", "zstd").parquet(folder)
+    regions = df.sparkSession.read.parquet(folder).withColumn("size", F.length("bytes"))
     # Equal regions are compared once, at their first place; all later ones are repeated as a whole.
     sources = regions.groupBy("minimum", "hash", "size").agg(
         F.min(F.struct("key", "at")).alias("source"), F.first("gram").alias("gram"), F.first("bytes").alias("bytes")
@@ -181,8 +185,8 @@ def repeated_stretches(df: DataFrame, key: str = "doc_id", text: str = "text") -
     firsts = places.groupBy("minimum", "hash", "size").agg(F.min(F.struct("key", "at")).alias("source"), F.count("*").alias("n"))
     whole = places.join(firsts.where("n > 1"), ["minimum", "hash", "size"]).where(F.struct("key", "at") > F.col("source"))
     whole = whole.select("key", F.col("at").alias("first"), (F.col("at") + F.col("size")).alias("end"))
-    copies = texts.join(notes.where("first is not null").select("key"), "key")
-    copies = copies.select("key", F.lit(0).alias("first"), F.octet_length("text").alias("end")).where(F.col("end") >= LENGTH)
+    copies = notes.where("first is not null").select("key", F.lit(0).alias("first"), F.col("size").alias("end"))
+    copies = copies.where(F.col("end") >= LENGTH)
     spans = partly.unionByName(whole).unionByName(copies)
     return spans.groupBy("key").agg(F.collect_list(F.struct("first", "end")).alias("spans")).withColumnRenamed("key", key)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from recallspark.llm.text_batches import TextSlice
 from recallspark.llm.text_columns import with_text_columns
+from recallspark.session import checkpoint_root
 
 #: Maps a slice to its minima and their document numbers, one for each run of passages that share one, in text order.
 Minima = Callable[[TextSlice], tuple[np.ndarray, np.ndarray]]
@@ -45,8 +46,8 @@ def search_notes(texts: DataFrame, minima: Minima, within: bool) -> DataFrame:
     """What the comparison has to know about each document of ``texts`` (``key``, ``text``).
 
     Returns ``key`` with ``shared``, the document's minima that occur in other texts
-    too, and ``first``, the smallest key with exactly this text if that is another
-    document.  Documents with neither are left out.  With ``within``, minima that come
+    too; or with ``first``, the smallest key with exactly this text if that is another
+    document, and ``size``, the bytes of the text.  Documents with neither are left out.  With ``within``, minima that come
     back inside one document count as well.
     """
 
@@ -74,5 +75,8 @@ def search_notes(texts: DataFrame, minima: Minima, within: bool) -> DataFrame:
     shared = shared.groupBy("key").agg(F.collect_list("minimum").alias("shared"))
     same = named.where("text <> ''").select("key", "tag", F.octet_length("text").alias("n"), F.crc32("text").alias("crc"))
     first = same.groupBy("tag", "n", "crc").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
-    copies = same.join(first.where("copies > 1"), ["tag", "n", "crc"]).where("first < key").select("key", "first")
-    return shared.join(copies, "key", "full")
+    copies = same.join(first.where("copies > 1"), ["tag", "n", "crc"]).where("first < key").select("key", "first", F.col("n").alias("size"))
+    # Used several times by the caller, and small next to the texts.
+    checkpoint_root(texts.sparkSession)
+    notes = shared.join(copies, "key", "full").withColumn("shared", F.expr("if(first is null, shared, null)"))
+    return notes.checkpoint()

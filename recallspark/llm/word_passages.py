@@ -70,6 +70,7 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     Returns ``key`` and ``spans``: first word, number of words, and the document and
     word where the passage was first seen.  Documents without any are left out.
+    A document that repeats the whole text of an earlier one has one span without a number of words.
     Every word of a window of ``WINDOW`` words that starts in an earlier document is
     in a span; spans with different sources may overlap.  Null and empty texts have
     none.  Keys must be integers; rows without a key are ignored.
@@ -77,7 +78,8 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     ship_package(df.sparkSession)
     texts = df.select(df[key].cast("long").alias("key"), df[text].cast("string").alias("text")).where("key is not null")
     notes = search_notes(texts, _slice_minima, within=False)
-    noted = texts.join(notes.where("first is null"), "key").select("key", "text", "shared")
+    # A left join, here as in the final cut, so that the texts are shuffled once for both.
+    noted = texts.join(notes.select("key", "shared"), "key", "left").select("key", "text", "shared")
     edges = noted.mapInArrow(_shared_windows, "key long, at int, edge long")
     sources = edges.groupBy("edge").agg(F.min(F.struct("key", "at")).alias("source"), F.max("key").alias("last"))
     sources = sources.where("source.key < last").select("edge", "source")
@@ -103,11 +105,9 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         ).alias("spans"),
     )
     found = spans.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    copies = notes.where("first is not null").join(texts, "key")
-    whole = F.expr("size(filter(split(text, '[\\\\x20\\\\x09-\\\\x0D]+'), x -> x <> ''))").alias("words")
-    copied = copies.select("key", "first", whole).where(F.col("words") >= WINDOW)
-    copied = copied.select(
-        "key", F.expr("array(struct(0 as first, words, first as source, 0 as source_first)) as spans")
+    copied = notes.where("first is not null").select(
+        "key",
+        F.expr("array(struct(0 as first, cast(null as int) as words, first as source, 0 as source_first)) as spans"),
     )
     return found.unionByName(copied).withColumnRenamed("key", key)
 
@@ -119,10 +119,14 @@ def _cut(batches):
             words, texts = piece.words(), piece.texts()
             lengths = spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             flat = spans.flatten()
-            first = flat.field("first").to_numpy() + words.bounds[np.repeat(np.arange(len(piece)), lengths)]
+            owners = np.repeat(np.arange(len(piece)), lengths)
+            first = flat.field("first").to_numpy() + words.bounds[owners]
+            size = flat.field("words").fill_null(-1).to_numpy()
+            whole = np.diff(words.bounds)[owners]
+            size = np.where(size >= 0, size, np.where(whole >= WINDOW, whole, 0))
             marks = np.zeros(len(words.hashes) + 1, np.int64)
             np.add.at(marks, first, 1)
-            np.add.at(marks, first + flat.field("words").to_numpy(), -1)
+            np.add.at(marks, first + size, -1)
             kept = np.cumsum(marks[:-1]) == 0
             total = np.concatenate([[0], np.cumsum(kept)])
             n_kept = total[words.bounds[1:]] - total[words.bounds[:-1]]
