@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recallspark.llm.finished_steps import release_shuffles
 from recallspark.llm.repeat_search import run_starts, search_notes, sliding_minimum
 from recallspark.llm.suffix_groups import suffix_array
 from recallspark.llm.text_batches import TextSlice, gram_hashes, mix, prefix_hashes, span_hashes, text_slices
@@ -167,6 +168,7 @@ def repeated_stretches(df: DataFrame, key: str = "doc_id", text: str = "text") -
     ship_package(df.sparkSession)
     texts = df.select(df[key].cast("long").alias("key"), df[text].cast("string").alias("text")).where("key is not null")
     notes = search_notes(texts, _minima, within=True)
+    release_shuffles(df.sparkSession)
     # A left join, here as in the final cut, so that the texts can be shuffled once for both.
     noted = texts.join(notes.select("key", "shared"), "key", "left").select("key", "text", "shared")
     schema = "key long, at int, minimum long, hash long, gram int, bytes binary"

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallspark.llm.components import connected_components
+from recallspark.llm.finished_steps import release_shuffles
 from recallspark.llm.text_batches import TextSlice, gram_hashes, mix
 from recallspark.llm.text_columns import with_text_columns
 from recallspark.session import checkpoint_root
@@ -168,6 +169,7 @@ def near_copy_groups(
     least = rows.groupBy("table").agg(F.min("key").alias("a"), F.count("*").alias("size")).where("size > 1")
     clusters = connected_components(rows.join(least, "table").where("a <> key").select("a", F.col("key").alias("b")).distinct())
 
+    release_shuffles(df.sparkSession)
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = clusters.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     sets = with_text_columns(

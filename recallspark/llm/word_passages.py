@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recallspark.llm.finished_steps import release_shuffles
 from recallspark.llm.repeat_search import run_starts, search_notes, sliding_minimum
 from recallspark.llm.text_batches import TextSlice, Words, gram_hashes, text_slices
 from recallspark.session import ship_package
@@ -78,6 +79,7 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     ship_package(df.sparkSession)
     texts = df.select(df[key].cast("long").alias("key"), df[text].cast("string").alias("text")).where("key is not null")
     notes = search_notes(texts, _slice_minima, within=False)
+    release_shuffles(df.sparkSession)
     # A left join, here as in the final cut, so that the texts are shuffled once for both.
     noted = texts.join(notes.select("key", "shared"), "key", "left").select("key", "text", "shared")
     edges = noted.mapInArrow(_shared_windows, "key long, at int, edge long")
