@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ASCII digits, optionally followed by a point and zeros only.
-NUMERIC_ID_PATTERN = r"^[0-9]+(\.0*)?$"
+NUMERIC_ID_PATTERN = r"^[0-9]+(\.0*)?\z"
 
 
 def is_numeric_id(c: Column) -> Column:

@@ -8,14 +8,16 @@ the driver.
 
 Reproducibility: coordinates are summed in fixed point, ``floor(x * scale)``
 as 64-bit integers, so a round's result does not depend on row order or
-partitioning; the mean is ``sum / count / scale``.  A cell that receives no
+partitioning; the mean is ``sum / count / scale``.  The scale is the largest power
+of two at which no sum can overflow, unless the caller sets one.  A cell that receives no
 point keeps its centre.  The starting centres are the first ``nlist`` points
 in the order of the MD5 hex digest of ``seed`` followed by the point's ID text,
-then the ID.
+then the ID and the vector.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +29,7 @@ from pyspark.sql import types as T
 
 from recallspark.operators.cells import CentroidSet, _arrow_schema, _broadcast
 from recallspark.operators.kernels import exact_topk, vectors_to_matrix
+from recallspark.session import checkpoint_root
 
 FIXED_POINT_SCALE = float(1 << 20)
 POINTS_PER_CELL = 256
@@ -48,8 +51,8 @@ class TrainedCentres:
 
 
 def default_nlist(valid_items: int, full: int = 100, small: int = 16, threshold: int = 1000) -> int:
-    """The cell count of the retrieval jobs: 100, or 16 for fewer than 1,000 items."""
-    return full if valid_items >= threshold else small
+    """The cell count of the retrieval jobs: 100, or 16 for fewer than 1,000 items, and never more than items."""
+    return min(valid_items, full if valid_items >= threshold else small)
 
 
 def training_sample(
@@ -76,7 +79,7 @@ def initial_centres(
     points: DataFrame, nlist: int, seed: str = "", id_col: str = "id", vector_col: str = "vector"
 ) -> np.ndarray:
     order_key = F.md5(F.concat(F.lit(seed), F.col(id_col).cast("string")))
-    rows = points.orderBy(order_key, F.col(id_col)).limit(nlist).select(vector_col).collect()
+    rows = points.orderBy(order_key, F.col(id_col), F.col(vector_col)).limit(nlist).select(vector_col).collect()
     return np.array([[float(v) for v in r[0]] for r in rows], dtype=np.float64)
 
 
@@ -106,7 +109,9 @@ def cell_partial_sums(points: DataFrame, centres: CentroidSet, scale: float, vec
             rows, cols, _ = exact_topk(q, cs.matrix, 1)
             fixed = np.floor(q[rows].astype(np.float64) * scale).astype(np.int64)
             counts += np.bincount(cols, minlength=len(cs))
-            np.add.at(sums, cols, fixed)
+            order = np.argsort(cols, kind="stable")
+            present, starts = np.unique(cols[order], return_index=True)
+            sums[present] += np.add.reduceat(fixed[order], starts, axis=0)
         hit = np.nonzero(counts)[0]
         if len(hit) == 0:
             return
@@ -135,25 +140,40 @@ def lloyd_round(points: DataFrame, centres: CentroidSet, scale: float, vector_co
     return new, members
 
 
+def largest_coordinate(points: DataFrame, vector_col: str = "vector") -> float:
+    spread = points.agg(F.max(F.array_max(F.transform(vector_col, lambda x: F.abs(x))))).first()[0]
+    return float(spread or 0.0)
+
+
+def fixed_point_scale(largest: float, rows: int) -> float:
+    """The largest power of two at which ``rows`` coordinates up to ``largest`` add up within 62 bits."""
+    if largest == 0:
+        return FIXED_POINT_SCALE
+    return math.ldexp(1.0, min(1000, 61 - math.frexp(largest)[1] - max(rows, 1).bit_length()))
+
+
 def train_centroids(
     items: DataFrame,
     nlist: int,
     rounds: int | None = None,
-    max_rounds: int = 100,
+    max_rounds: int | None = None,
     seed: str = "",
     points_per_cell: int | None = POINTS_PER_CELL,
-    scale: float = FIXED_POINT_SCALE,
+    scale: float | None = None,
     id_col: str = "id",
     vector_col: str = "vector",
 ) -> TrainedCentres:
     """Learn ``nlist`` centres from the item vectors by Lloyd's k-means.
 
     With ``rounds`` a fixed number of rounds runs; otherwise rounds repeat
-    until no centre moves (a k-means fixed point) or ``max_rounds``.  When the
+    until each centre is the mean of its members (to a millionth of the largest
+    coordinate, and to a thousandth at most).  If that takes more than ``max_rounds``
+    rounds the job fails; by default there is no limit.  When the
     items exceed ``points_per_cell * nlist`` rows, training runs on a
     reproducible sample and then continues over all items until it is stable
     again, so the final centres are a fixed point of the whole set.
     """
+    checkpoint_root(items.sparkSession)
     pts = items.select(id_col, vector_col)
     total = pts.count()
     if total < nlist:
@@ -169,20 +189,23 @@ def train_centroids(
     members = np.zeros(nlist, dtype=np.int64)
     done = 0
     converged = False
-    limit = rounds if rounds is not None else max_rounds
+    largest = largest_coordinate(pts, vector_col) if rounds is None or scale is None else 0.0
+    scale = scale or fixed_point_scale(largest, total)
+    near = min(1e-3, 1e-6 * largest)
     stages = [train, pts] if use_sample and rounds is None else [train]
     for stage in stages:
         if stage is pts:
             train.unpersist()
             stage = pts.checkpoint().persist(StorageLevel.MEMORY_AND_DISK)
         converged = False
-        for _ in range(limit):
+        while done != rounds:
             new, members = lloyd_round(stage, centres, scale, vector_col)
             done += 1
-            moved = not np.array_equal(new, centres.matrix)
-            centres = CentroidSet(cells=cells, matrix=new)
-            if rounds is None and not moved:
-                converged = True
+            if rounds is None and np.abs(new - centres.matrix).max() <= near:
+                converged = True  # these centres were tested, with these members
                 break
+            if rounds is None and done == max_rounds:
+                raise RuntimeError(f"the centres still move after {max_rounds} rounds")
+            centres = CentroidSet(cells=cells, matrix=new)
         stage.unpersist()
     return TrainedCentres(centroids=centres, members=members, rounds=done, converged=converged)

@@ -26,11 +26,11 @@ from recallspark.functions.schema import to_result_schema
 from recallspark.functions.vectors import to_vectors, valid_vector
 from recallspark.operators.cells import assign_cells, collect_centroids, distances_to_centroids, probe_cells
 from recallspark.operators.index import IvfIndex, exact_knn
-from recallspark.operators.training import default_nlist, train_centroids, training_sample
+from recallspark.operators.training import FIXED_POINT_SCALE, default_nlist, train_centroids, training_sample
 from recallspark.plans import reports
 from recallspark.plans.jobs import build_saved_index, retrieve_table
 from recallspark.session import checkpoint_root, new_workspace
-from recallspark.sources.neighbor_csv import read_neighbors_csv, write_neighbors_csv
+from recallspark.sources.neighbor_csv import CAP_WHOLE_RUN, read_neighbors_csv, write_neighbors_csv
 from recallspark.sources.vector_csv import select_part_files
 from recallspark.sources.vector_tables import quarantine_vector_table
 
@@ -185,7 +185,7 @@ def embeddings_exact_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _embedding_centres(spark: SparkSession, tables_dir: str):
     _, items = embedding_split(spark, tables_dir)
-    return train_centroids(items, 16, rounds=3, id_col="vec_id")
+    return train_centroids(items, 16, rounds=3, scale=FIXED_POINT_SCALE, id_col="vec_id")
 
 
 def train_centroids_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,7 +281,7 @@ def exact_recall_table_to_table(spark: SparkSession, tables_dir: str) -> DataFra
     return _table_job(spark, tables_dir, exhaustive=True)
 
 
-def write_neighbors_csv_capped(spark: SparkSession, tables_dir: str, cap: int = 1000) -> DataFrame:
+def write_neighbors_csv_capped(spark: SparkSession, tables_dir: str, cap: int = CAP_WHOLE_RUN) -> DataFrame:
     out = f"{new_workspace(spark, 'csv')}/neighbors"
     write_neighbors_csv(ivf_knn_supplied_centroids(spark, tables_dir), out, cap, mode="append")
     return read_neighbors_csv(spark, out)

@@ -31,8 +31,8 @@ from recallspark.session import path_exists
 
 FOLDERS = ("players", "clubs")
 PART_FILE_GLOB = "*part-*"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-NON_FINITE_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NON_FINITE_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)\z"
 
 
 def is_part_file(name: Column) -> Column:

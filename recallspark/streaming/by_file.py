@@ -28,14 +28,14 @@ from recallspark.functions.vectors import DEFAULT_DIM
 from recallspark.operators.index import IvfIndex
 from recallspark.operators.knn import DEFAULT_BROADCAST_BYTES, PreparedSearch
 from recallspark.operators.training import default_nlist, train_centroids
-from recallspark.session import list_file_names, path_exists
+from recallspark.session import checkpoint_root, list_file_names, path_exists
 from recallspark.sources.neighbor_csv import CAP_BY_BATCH, read_neighbors_csv_by_batch, write_neighbors_csv_by_batch
 from recallspark.sources.vector_csv import (
     PART_FILE_GLOB,
     is_part_file,
     number_lines,
     parse_lines,
-    read_vector_csv,
+    split_vector_csv,
     stream_lines,
     with_positions,
 )
@@ -79,9 +79,9 @@ def _club_index(
     if path_exists(spark, f"{index_path}/lists/_SUCCESS"):
         index = IvfIndex.load(spark, index_path, "clubid")
     else:
-        clubs = read_vector_csv(spark, root, dim, folders=("clubs",), with_line_numbers=False).select(
-            F.col("id").alias("clubid"), "vector"
-        ).checkpoint()
+        valid, faulty = split_vector_csv(spark, root, dim, folders=("clubs",))
+        faulty.write.mode("overwrite").parquet(f"{index_path}/quarantine")
+        clubs = valid.select(F.col("id").alias("clubid"), "vector").checkpoint()
         if nlist is None:
             nlist = default_nlist(clubs.count())
         trained = train_centroids(clubs, nlist, id_col="clubid")
@@ -106,9 +106,11 @@ def retrieve_by_file(
     """Run the stream until every player file present has been processed, then stop.
 
     ``checkpoint`` holds the stream's progress, the batch-number table, the
-    saved club index and the set-aside faulty lines (``quarantine/batch=<n>``).
+    saved club index and the faulty lines: those of player files in
+    ``quarantine/batch=<n>``, those of club files in ``index/quarantine``.
     Calling it again with the same ``checkpoint`` processes only new files.
     """
+    checkpoint_root(spark)
     index, centroids = _club_index(spark, root, f"{checkpoint}/index", nlist, dim)
     numbers = BatchNumbers(spark, f"{checkpoint}/batches")
     present = [n for n in list_file_names(spark, f"{root.rstrip('/')}/players", PART_FILE_GLOB)]
