@@ -161,6 +161,24 @@ def ivf_knn_padded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _neighbors(index.search(valid_players(spark, tables_dir), "roleid", K, NPROBE, pad=True))
 
 
+def duplicate_query_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship search with the copies of a player row told apart: ``copy`` numbers them from 1.
+
+    Copies are counted, not sorted, so a row exported very often needs no window of its own.
+    """
+    rows = valid_players(spark, tables_dir).groupBy("roleid", "vector").count()
+    copies = rows.select("roleid", "vector", F.explode(F.expr("sequence(1, cast(count as int))")).alias("copy"))
+    players = copies.select(F.struct("roleid", "copy").alias("row"), "vector")
+    found = supplied_index(spark, tables_dir).search(players, "row", K, NPROBE)
+    return found.select(
+        "query_id.roleid",
+        "query_id.copy",
+        F.col("item_id").cast("string").alias("clubid"),
+        F.col("ranking").cast("int").alias("ranking"),
+        F.col("distance").cast("double").alias("distance"),
+    )
+
+
 def nearest_club(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.nearest_item(valid_players(spark, tables_dir), valid_clubs(spark, tables_dir), "roleid", "clubid")
 
