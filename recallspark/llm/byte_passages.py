@@ -183,7 +183,9 @@ def repeated_stretches(df: DataFrame, key: str = "doc_id", text: str = "text") -
     )
     sources = sources.select("minimum", "source.key", "source.at", "gram", "bytes")
     ordered = sources.repartition("minimum").sortWithinPartitions("minimum")
-    partly = ordered.mapInArrow(_compare, "key long, first int, end int")
+    # Stored, so that the regions' bytes are off the disks before the texts are shuffled for the cut.
+    partly = ordered.mapInArrow(_compare, "key long, first int, end int").checkpoint()
+    release_shuffles(df.sparkSession)
     places = regions.select("minimum", "hash", "size", "key", "at")
     firsts = places.groupBy("minimum", "hash", "size").agg(F.min(F.struct("key", "at")).alias("source"), F.count("*").alias("n"))
     whole = places.join(firsts.where("n > 1"), ["minimum", "hash", "size"]).where(F.struct("key", "at") > F.col("source"))
