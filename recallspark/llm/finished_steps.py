@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import SparkSession
 
@@ -13,5 +14,7 @@ def release_shuffles(spark: SparkSession) -> None:
     Spark deletes them when the driver collects its garbage, which by itself may
     happen half an hour later.  To be called after a checkpoint of a large step.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # Python lets go of its tables in the background, and only then can the driver collect them
+        gc.collect()
+        time.sleep(0.3)
+        spark.sparkContext._jvm.System.gc()

@@ -80,7 +80,6 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     texts = df.select(df[key].cast("long").alias("key"), df[text].cast("string").alias("text")).where("key is not null")
     notes = search_notes(texts, _slice_minima, within=False)
     release_shuffles(df.sparkSession)
-    # A left join, here as in the final cut, so that the texts are shuffled once for both.
     noted = texts.join(notes.select("key", "shared"), "key", "left").select("key", "text", "shared")
     edges = noted.mapInArrow(_shared_windows, "key long, at int, edge long")
     sources = edges.groupBy("edge").agg(F.min(F.struct("key", "at")).alias("source"), F.max("key").alias("last"))
@@ -147,7 +146,9 @@ def _cut(batches):
 
 def without_repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's words that are in no repeated span, joined by single spaces (``kept``), with word counts."""
-    spans = repeated_spans(df, key, text).select(F.col(key).alias("key"), "spans")
+    # Stored, so that the windows are off the disks before the texts are shuffled for the cut.
+    spans = repeated_spans(df, key, text).select(F.col(key).alias("key"), "spans").checkpoint()
+    release_shuffles(df.sparkSession)
     texts = df.select(df[key].cast("long").alias("key"), df[text].cast("string").alias("text")).where("key is not null")
     cut = texts.join(spans, "key", "left").select("key", "text", "spans")
     cut = cut.mapInArrow(_cut, "key long, n_words long, n_removed long, kept string")
