@@ -16,5 +16,5 @@ def release_shuffles(spark: SparkSession) -> None:
     """
     for _ in range(2):  # Python lets go of its tables in the background, and only then can the driver collect them
         gc.collect()
-        time.sleep(0.3)
+        time.sleep(1)
         spark.sparkContext._jvm.System.gc()
