@@ -37,7 +37,15 @@ from pyspark.sql import types as T
 
 from recallspark.functions.vectors import squared_l2
 from recallspark.operators.cells import CentroidSet, _arrow_schema, probe_cells
-from recallspark.operators.kernels import X_TILE, Q_TILE, exact_topk, pad_ranks, topk_over_blocks, vectors_to_matrix
+from recallspark.operators.kernels import (
+    CACHE_BYTES,
+    Q_TILE,
+    X_TILE,
+    exact_topk,
+    pad_ranks,
+    topk_over_blocks,
+    vectors_to_matrix,
+)
 from recallspark.session import ship_package
 
 # Item lists up to this size are broadcast (200,000 x 64 floats is 51 MB).
@@ -45,6 +53,8 @@ DEFAULT_BROADCAST_BYTES = 256 << 20
 # Bounds of one cogroup group in the partitioned plan.
 ITEM_BLOCK_ROWS = 50_000
 QUERY_BLOCK_ROWS = 20_000
+# Nearest cells that give the first bound on the k-th distance in the pruned exhaustive search.
+START_CELLS = 4
 
 
 @dataclass
@@ -60,10 +70,11 @@ class ItemLists:
     _x64: np.ndarray | None = field(default=None, repr=False)
     _xnorm: np.ndarray | None = field(default=None, repr=False)
     _xT: np.ndarray | None = field(default=None, repr=False)
+    _reach: np.ndarray | None = field(default=None, repr=False)
 
     def __getstate__(self):
         state = dict(self.__dict__)
-        state["_x64"] = state["_xnorm"] = state["_xT"] = None
+        state["_x64"] = state["_xnorm"] = state["_xT"] = state["_reach"] = None
         return state
 
     @property
@@ -88,6 +99,17 @@ class ItemLists:
             self._xnorm = np.einsum("ij,ij->i", self.x64, self.x64)
         return self._xnorm
 
+    @property
+    def reach(self) -> np.ndarray:
+        """Distance from each centre to the farthest item of its cell; 0 for an empty cell."""
+        if self._reach is None:
+            self._reach = np.zeros(len(self.cells))
+            for cell, (lo, hi) in enumerate(zip(self.offsets, self.offsets[1:], strict=False)):
+                if hi > lo:
+                    apart = self.x64[lo:hi] - self.centroids[cell]
+                    self._reach[cell] = np.sqrt(np.einsum("ij,ij->i", apart, apart).max())
+        return self._reach
+
 
 def id_tie_order(ids: pa.Array) -> np.ndarray:
     """Rank of every ID in the ID's own order; equal distances are broken by it."""
@@ -102,54 +124,106 @@ def id_tie_order(ids: pa.Array) -> np.ndarray:
     return tie
 
 
-def _ivf_topk(
-    q: np.ndarray, qnorm: np.ndarray, lists: ItemLists, k: int, nprobe: int, with_ties: bool
+def _topk_in_cells(
+    q: np.ndarray, qnorm: np.ndarray, lists: ItemLists, k: int, pr: np.ndarray, pcell: np.ndarray, with_ties: bool
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Top-``k`` over the ``nprobe`` nearest cells of every query row, in chunks of rows.
+    """Top-``k`` of every query row over the cells paired with it: row ``pr[i]`` searches cell ``pcell[i]``.
 
-    Every probed cell (split into tiles when large) becomes one block of
+    Every cell (split into tiles when large) becomes one block of
     :func:`topk_over_blocks`, so each row's candidates are scored with matrix
     products per cell and only its final shortlist is rescored exactly.
     """
-    m = q.shape[0]
-    x, xnorm = lists.x64, lists.xnorm
     sizes = np.diff(lists.offsets)
+    keep = sizes[pcell] > 0
+    pr, pcell = pr[keep], pcell[keep]
+    # Slot of each (row, cell tile): its position among the row's blocks.
+    order = np.lexsort((pcell, pr))
+    pr, pcell = pr[order], pcell[order]
+    n_tiles = np.maximum(1, -(-sizes // X_TILE))[pcell]
+    first_slot = np.cumsum(n_tiles) - n_tiles
+    row_first = np.zeros(len(q), np.int64)
+    if len(pr):
+        starts = np.concatenate(([0], np.flatnonzero(np.diff(pr)) + 1))
+        row_first[pr[starts]] = first_slot[starts]
+    slot0 = first_slot - row_first[pr]
+    n_slots = int((slot0 + n_tiles).max()) if len(pr) else 0
+    by_cell = np.argsort(pcell, kind="stable")
+    blocks = []
+    bounds = np.flatnonzero(np.diff(pcell[by_cell])) + 1
+    for idx in np.split(by_cell, bounds):
+        if len(idx) == 0:
+            continue
+        cell = int(pcell[idx[0]])
+        lo, hi = int(lists.offsets[cell]), int(lists.offsets[cell + 1])
+        for t, t0 in enumerate(range(lo, hi, X_TILE)):
+            blocks.append((pr[idx], t0, min(hi, t0 + X_TILE), slot0[idx] + t))
+    return topk_over_blocks(q, lists.x64, blocks, n_slots, k, lists.tie, qnorm, lists.xnorm, with_ties, lists.xT)
+
+
+def _ivf_topk(
+    q: np.ndarray, qnorm: np.ndarray, lists: ItemLists, k: int, nprobe: int, with_ties: bool
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Top-``k`` over the ``nprobe`` nearest cells of every query row, in chunks of rows."""
     out_r, out_c, out_d = [], [], []
-    for q0 in range(0, m, Q_TILE):
-        q1 = min(m, q0 + Q_TILE)
-        qc, qn = q[q0:q1], qnorm[q0:q1]
+    for q0 in range(0, len(q), Q_TILE):
+        qc, qn = q[q0 : q0 + Q_TILE], qnorm[q0 : q0 + Q_TILE]
         pr, pcell, _ = exact_topk(qc, lists.centroids, nprobe)
-        keep = sizes[pcell] > 0
-        pr, pcell = pr[keep], pcell[keep]
-        # Slot of each (row, cell tile): its position among the row's blocks.
-        order = np.lexsort((pcell, pr))
-        pr, pcell = pr[order], pcell[order]
-        n_tiles = np.maximum(1, -(-sizes // X_TILE))[pcell]
-        first_slot = np.cumsum(n_tiles) - n_tiles
-        row_first = np.zeros(q1 - q0, np.int64)
-        if len(pr):
-            starts = np.concatenate(([0], np.flatnonzero(np.diff(pr)) + 1))
-            row_first[pr[starts]] = first_slot[starts]
-        slot0 = first_slot - row_first[pr]
-        n_slots = int((slot0 + n_tiles).max()) if len(pr) else 0
-        by_cell = np.argsort(pcell, kind="stable")
-        blocks = []
-        cells_sorted = pcell[by_cell]
-        bounds = np.flatnonzero(np.diff(cells_sorted)) + 1
-        for idx in np.split(by_cell, bounds):
-            if len(idx) == 0:
-                continue
-            cell = int(pcell[idx[0]])
-            lo, hi = int(lists.offsets[cell]), int(lists.offsets[cell + 1])
-            for t, t0 in enumerate(range(lo, hi, X_TILE)):
-                blocks.append((pr[idx], t0, min(hi, t0 + X_TILE), slot0[idx] + t))
-        r, c, d = topk_over_blocks(qc, x, blocks, n_slots, k, lists.tie, qn, xnorm, with_ties, lists.xT)
+        r, c, d = _topk_in_cells(qc, qn, lists, k, pr, pcell, with_ties)
         out_r.append(r + q0)
         out_c.append(c)
         out_d.append(d)
     return np.concatenate(out_r), np.concatenate(out_c), np.concatenate(out_d)
 
 
+def probe_hits(q: np.ndarray, lists: ItemLists, k: int, nprobes: list[int]) -> np.ndarray:
+    """How many of each query row's ``k`` nearest items its nearest cells hold, one column per number of cells.
+
+    The ``k`` nearest are those of an exhaustive search, items tied at the ``k``-th
+    distance included, and no row counts more than ``min(k, items)`` hits.  The
+    search starts in the nearest cells.  By the triangle inequality no item of a
+    cell is nearer than the centre's distance less the cell's reach, so a cell
+    where that exceeds the ``k``-th distance found so far is skipped.
+    """
+    ncell, start = len(lists.cells), min(START_CELLS, len(lists.cells))
+    tiles = int(np.maximum(1, -(-np.diff(lists.offsets) // X_TILE)).sum())
+    step = int(np.clip(CACHE_BYTES // (8 * k * tiles), 16, Q_TILE))
+    hits = np.zeros((len(q), len(nprobes)), np.int32)
+    for q0 in range(0, len(q), step):
+        qc = q[q0 : q0 + step]
+        qn, n = np.einsum("ij,ij->i", qc, qc), len(qc)
+        _, cells, dist = exact_topk(qc, lists.centroids, ncell)
+        cells, far = cells.reshape(n, ncell), np.sqrt(dist).reshape(n, ncell)
+        r, _, d = _topk_in_cells(qc, qn, lists, k, np.repeat(np.arange(n), start), cells[:, :start].ravel(), False)
+        found = np.bincount(r, minlength=n)
+        bound = np.full(n, np.inf)
+        bound[found == k] = np.sqrt(d[np.cumsum(found)[found == k] - 1])
+        # The margin is far above the rounding errors of the distances.
+        reach = lists.reach[cells]
+        r, at = np.nonzero(far - reach <= bound[:, None] + 1e-9 * (far + reach))
+        r, c, _ = _topk_in_cells(qc, qn, lists, k, r, cells[r, at], True)
+        rank = np.empty((n, ncell), np.int64)
+        rank[np.arange(n)[:, None], cells] = np.arange(ncell)
+        rank = rank[r, np.searchsorted(lists.offsets, c, "right") - 1]
+        for j, nprobe in enumerate(nprobes):
+            hits[q0 : q0 + n, j] = np.minimum(np.bincount(r[rank < nprobe], minlength=n), min(k, len(lists.vectors)))
+    return hits
+
+
+def count_probe_hits(queries: DataFrame, lists: ItemLists, k: int, nprobes: list[int], vector_col: str) -> DataFrame:
+    """``hits``, an array with one count per entry of ``nprobes``, for every query row (see :func:`probe_hits`)."""
+    spark = queries.sparkSession
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast(lists)
+
+    def run(batches):
+        for batch in batches:
+            hits = probe_hits(vectors_to_matrix(batch.column(0), bc.value.dim), bc.value, k, nprobes)
+            ends = pa.array(np.arange(len(hits) + 1, dtype=np.int32) * len(nprobes))
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(hits.ravel()))], ["hits"])
+
+    return _spread(queries.select(vector_col)).mapInArrow(run, "hits array<int>")
+
+
 def _search_one_batch(
     batch: pa.RecordBatch,
     lists: ItemLists,

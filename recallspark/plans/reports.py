@@ -19,7 +19,7 @@ from recallspark.functions.ids import role_num
 from recallspark.functions.vectors import DEFAULT_DIM, split_wide, valid_vector, vector_status
 from recallspark.operators.cells import CentroidSet, assign_cells, probe_candidates, probe_cells
 from recallspark.operators.index import IvfIndex, exact_knn
-from recallspark.operators.knn import DEFAULT_BROADCAST_BYTES
+from recallspark.operators.knn import DEFAULT_BROADCAST_BYTES, collect_lists, count_probe_hits
 
 
 def cells_frame(spark, centroids: CentroidSet) -> DataFrame:
@@ -113,6 +113,31 @@ def _row_keyed(queries: DataFrame, query_col: str, vector_col: str) -> DataFrame
     )
 
 
+def _partitioned_probe_hits(
+    queries: DataFrame,
+    lists: DataFrame,
+    centroids: CentroidSet,
+    k: int,
+    nprobes: Sequence[int],
+    query_col: str,
+    item_col: str,
+    vector_col: str,
+    most: int,
+) -> DataFrame:
+    """``hits`` as :func:`count_probe_hits` gives them, for item lists that are too large to broadcast."""
+    # Cut lineage so that every branch below sees the same row keys.
+    q = _row_keyed(queries, query_col, vector_col).checkpoint()
+    lists = lists.select(F.struct(F.col(item_col).alias("id"), F.col("cell")).alias("item"), vector_col)
+    exact = exact_knn(q, lists, "qkey", "item", k, vector_col, plan="partitioned", with_ties=True)
+    found = exact.select(F.col("query_id").alias("qkey"), F.col("item_id.cell").alias("cell"))
+    probes = probe_cells(q, centroids, max(nprobes), vector_col).select("qkey", "cell", "probe")
+    per_query = found.join(probes, ["qkey", "cell"]).groupBy("qkey").agg(
+        F.array(*[F.least(F.count(F.when(F.col("probe") < p, 1)), F.lit(most)) for p in nprobes]).alias("hits")
+    )
+    none = F.array(*[F.lit(0).cast("bigint") for _ in nprobes])
+    return q.select("qkey").join(per_query, "qkey", "left").select(F.coalesce("hits", none).alias("hits"))
+
+
 def recall_by_nprobe(
     queries: DataFrame,
     items: DataFrame,
@@ -134,27 +159,17 @@ def recall_by_nprobe(
     """
     ncell = len(centroids)
     effective = sorted({min(int(p), ncell) for p in nprobes})
-    top = max(effective)
-    m = min(k, items.count())
-    # Cut lineage so that every branch below sees the same row keys.
-    q = _row_keyed(queries, query_col, vector_col).checkpoint()
-    lists = assign_cells(items.select(item_col, vector_col), centroids, vector_col).select(
-        F.struct(F.col(item_col).alias("id"), F.col("cell")).alias("item"), vector_col
-    )
-    exact = exact_knn(q, lists, "qkey", "item", k, vector_col, with_ties=True, broadcast_bytes=broadcast_bytes,
-                      dim=centroids.dim)
-    hits = exact.select(F.col("query_id").alias("qkey"), F.col("item_id.cell").alias("cell"))
-    probes = probe_cells(q, centroids, top, vector_col).select("qkey", "cell", "probe")
-    ranked = hits.join(probes, ["qkey", "cell"], "left")
-    per_query = ranked.groupBy("qkey").agg(
-        *[F.count(F.when(F.col("probe") < p, 1)).alias(f"h{p}") for p in effective]
-    )
-    everyone = q.select("qkey").join(per_query, "qkey", "left")
-    # Hits capped at m, as integers: the mean is one exact division, independent of summation order.
-    capped = [F.least(F.coalesce(F.col(f"h{p}"), F.lit(0)), F.lit(m)).alias(f"h{p}") for p in effective]
-    stacked = everyone.select(*capped).select(
-        F.explode(F.array(*[F.struct(F.lit(p).alias("nprobe"), F.col(f"h{p}").alias("hits")) for p in effective])).alias("s")
-    ).select("s.nprobe", "s.hits")
+    n_items = items.count()
+    m = min(k, n_items)
+    lists = assign_cells(items.select(item_col, vector_col), centroids, vector_col)
+    if n_items and n_items * (centroids.dim * 4 + 16) <= broadcast_bytes:
+        collected = collect_lists(lists, item_col, vector_col, centroids, broadcast_bytes)
+        capped = count_probe_hits(queries, collected, k, effective, vector_col)
+    else:
+        capped = _partitioned_probe_hits(queries, lists, centroids, k, effective, query_col, item_col, vector_col, m)
+    named = F.array(*[F.struct(F.lit(p).alias("nprobe"), F.col("hits")[i].alias("hits")) for i, p in enumerate(effective)])
+    # Hits are integers: the mean is one exact division, independent of summation order.
+    stacked = capped.select(F.inline(named))
     agg = stacked.groupBy("nprobe").agg(
         F.count(F.lit(1)).alias("players"), F.sum("hits").alias("total"), F.min("hits").alias("least")
     )

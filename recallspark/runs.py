@@ -37,6 +37,7 @@ from recallspark.sources.vector_tables import quarantine_vector_table
 NPROBE = 10
 K = 100
 RECALL_NPROBES = (1, 2, 4, 10, 100)
+CELL_COUNTS = (10, 20, 50, 100, 200)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -179,6 +180,27 @@ def duplicate_query_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def skewed_cell_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship search over clubs that crowd into one cell, by the plan that splits full cells over tasks.
+
+    The stored rows are compared with an exhaustive join over the probed cells;
+    the job fails if any row has another distance at any rank.
+    """
+    checkpoint_root(spark)
+    centroids = collect_centroids(table(spark, tables_dir, "supplied_centroids"), dim=64)
+    index = IvfIndex.build(to_vectors(table(spark, tables_dir, "crowded_club_vectors")), centroids, "clubid")
+    players, path = valid_players(spark, tables_dir), f"{new_workspace(spark, 'skewed')}/neighbors"
+    index.search(players, "roleid", K, NPROBE, plan="partitioned").write.parquet(path)
+    found = spark.read.parquet(path)
+    exhaustive = index.search(players, "roleid", K, NPROBE, plan="sql")
+    ranks = ["query_id", "ranking", "distance"]
+    sides = found.select(*ranks, F.lit(1).alias("side")).unionByName(exhaustive.select(*ranks, F.lit(-1).alias("side")))
+    wrong = sides.groupBy(*ranks).agg(F.sum("side").alias("more")).where("more <> 0").limit(5).collect()
+    if wrong:
+        raise RuntimeError(f"the search differs from the exhaustive one, for example at {wrong}")
+    return _neighbors(found)
+
+
 def nearest_club(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.nearest_item(valid_players(spark, tables_dir), valid_clubs(spark, tables_dir), "roleid", "clubid")
 
@@ -271,6 +293,30 @@ def ivf_recall_trained_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_nprobe.select("players", "mean_recall", "min_recall")
 
 
+def recall_by_nlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recall for several cell counts when a tenth of the cells is probed, with the centres that were learned."""
+    checkpoint_root(spark)
+    clubs, players = valid_clubs(spark, tables_dir), valid_players(spark, tables_dir)
+    n_clubs, schema = clubs.count(), "nlist int, centroids array<array<double>>"
+    out = spark.createDataFrame(
+        [], "nlist int, nprobe int, players bigint, mean_recall double, min_recall double, centroids array<array<double>>"
+    )
+    for nlist in (n for n in CELL_COUNTS if n <= n_clubs):
+        centroids = train_centroids(clubs, nlist, id_col="clubid").centroids
+        recall = reports.recall_by_nprobe(players, clubs, centroids, K, (nlist // 10,), "roleid", "clubid")
+        # An aggregate over no rows at all still gives the row of this cell count.
+        figures = recall.agg(
+            F.lit(nlist).alias("nlist"),
+            F.lit(nlist // 10).alias("nprobe"),
+            F.coalesce(F.max("players"), F.lit(0)).alias("players"),
+            F.max("mean_recall").alias("mean_recall"),
+            F.max("min_recall").alias("min_recall"),
+        )
+        learned = spark.createDataFrame([(nlist, centroids.matrix.tolist())], schema)
+        out = out.unionByName(learned.join(figures, "nlist").select(*out.columns))
+    return out
+
+
 # -- table job and sinks ---------------------------------------------------------------
 
 
