@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from recallspark.session import checkpoint_root
 
+#: Files that a round writes at least, where its shuffles have as many partitions, and links in a file beyond that.
+FEWEST_FILES = 24
+FILE_LINKS = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node that it is connected with, for every node of ``a``-``b`` edges.
@@ -22,15 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
     state = _state(links)
     while True:
-        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        # Small graphs need few files; rounds never add links, so the last count is enough to go by.
+        files = max(FEWEST_FILES, -(-state[0] // FILE_LINKS))
+        both = links.select(F.inline(F.expr("array(struct(u, v), struct(v as u, u as v))")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        # Each node's own edge to its smallest neighbour, so that none is lost.
-        large = large.unionByName(least.where("m < u").select("u", F.col("m").alias("v"))).distinct()
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(lowest, "u")
-        small = small.where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        links = small.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        small = large.join(lowest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = small.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct().coalesce(files).checkpoint()
         last, state = state, _state(links)
         if state == last:
             break
