@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from recallspark.llm.finished_steps import release_shuffles
 from recallspark.llm.repeat_search import run_starts, search_notes, sliding_minimum
 from recallspark.llm.text_batches import TextSlice, Words, gram_hashes, text_slices
-from recallspark.session import ship_package
+from recallspark.session import new_workspace, ship_package
 
 #: Words in a window, and in the grams whose minimum stands for it.
 WINDOW = 13
@@ -81,7 +81,12 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     notes = search_notes(texts, _slice_minima, within=False)
     release_shuffles(df.sparkSession)
     noted = texts.join(notes.select("key", "shared"), "key", "left").select("key", "text", "shared")
-    edges = noted.mapInArrow(_shared_windows, "key long, at int, edge long")
+    # Used twice below.  Stored, so that the texts' shuffle is off the disks long before they are shuffled for the cut.
+    folder = new_workspace(df.sparkSession, "windows")
+    windows = noted.mapInArrow(_shared_windows, "key long, at int, edge long")
+    windows.write.option("compression", "zstd").parquet(folder)
+    release_shuffles(df.sparkSession)
+    edges = df.sparkSession.read.parquet(folder)
     sources = edges.groupBy("edge").agg(F.min(F.struct("key", "at")).alias("source"), F.max("key").alias("last"))
     sources = sources.where("source.key < last").select("edge", "source")
     later = edges.join(sources, "edge").where("source.key < key")
