@@ -29,6 +29,7 @@ from recallspark.operators.index import IvfIndex, exact_knn
 from recallspark.operators.training import FIXED_POINT_SCALE, default_nlist, train_centroids, training_sample
 from recallspark.plans import reports
 from recallspark.plans.jobs import build_saved_index, retrieve_table
+from recallspark.plans.serving import clubs_per_player, latest_players, player_lines, refresh_neighbours, store_neighbours
 from recallspark.session import checkpoint_root, new_workspace
 from recallspark.sources.neighbor_csv import CAP_WHOLE_RUN, read_neighbors_csv, write_neighbors_csv
 from recallspark.sources.vector_csv import select_part_files
@@ -359,3 +360,26 @@ def list_query_part_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.min("modified_at").alias("modified_at")
     )
     return select_part_files(files).select("folder", "path", "file_order", "lines", "modified_at")
+
+
+# -- serving -----------------------------------------------------------------------------
+
+
+def serving_clubs_per_player(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per player for the game to look up: the newest exported vector decides, and each club is listed once.
+
+    Faulty player lines and club rows are stored beside the run.
+    """
+    checkpoint_root(spark)
+    faulty = new_workspace(spark, "serving")
+    lines = player_lines(table(spark, tables_dir, "vector_files"))
+    lines.where(F.col("reason").isNotNull()).select("path", "line_no", "line", "reason").write.parquet(f"{faulty}/lines")
+    quarantine_vector_table(spark, table(spark, tables_dir, "club_vectors"), "club_vectors").write.parquet(f"{faulty}/clubs")
+    return clubs_per_player(latest_players(lines), valid_clubs(spark, tables_dir), K)
+
+
+def refresh_recall_for_new_clubs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every player's stored nearest clubs after a second table of clubs has come in."""
+    store = new_workspace(spark, "refresh")
+    store_neighbours(valid_players(spark, tables_dir), valid_clubs(spark, tables_dir), store, K)
+    return refresh_neighbours(spark, to_vectors(table(spark, tables_dir, "crowded_club_vectors")), store, k=K)
