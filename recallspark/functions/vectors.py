@@ -27,16 +27,6 @@ def split_wide(df: DataFrame, dim: int = DEFAULT_DIM) -> tuple[str, list[str]]:
     return cols[0], cols[1 : dim + 1]
 
 
-def is_finite(c: Column) -> Column:
-    """True for a non-null, non-NaN, finite number (NaN sorts above infinity in Spark)."""
-    return c.isNotNull() & (F.abs(c) < F.lit(INF))
-
-
-def is_bad(c: Column) -> Column:
-    """True for a null, NaN or infinite coordinate; never null itself."""
-    return c.isNull() | ~(F.abs(c) < F.lit(INF))
-
-
 # The checks over many coordinate columns are written as one SQL expression:
 # Catalyst parses it in a single call instead of one driver round trip per
 # column and operator, and the resulting plan is the same.

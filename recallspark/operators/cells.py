@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recallspark.functions.vectors import valid_vector
 from recallspark.operators.kernels import all_pairs_ordered, exact_topk, vectors_to_matrix
 from recallspark.session import ship_package
 
@@ -194,16 +193,6 @@ def probe_candidates(
     return queries.mapInArrow(count, out_schema)
 
 
-def check_vectors(df: DataFrame, dim: int, vector_col: str = "vector") -> DataFrame:
-    """Fail the job, naming the problem, if any vector is not ``dim`` finite values."""
-    return df.withColumn(
-        vector_col,
-        F.when(valid_vector(F.col(vector_col), dim), F.col(vector_col)).otherwise(
-            F.raise_error(F.lit(f"a vector is not {dim} finite coordinates"))
-        ),
-    )
-
-
 def _arrow_schema(schema: T.StructType) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
 

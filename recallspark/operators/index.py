@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recallspark.operators.cells import CentroidSet, assign_cells, collect_centroids
 from recallspark.operators.knn import DEFAULT_BROADCAST_BYTES, knn_search
@@ -73,9 +72,6 @@ class IvfIndex:
             with_ties=with_ties,
         )
 
-    def list_sizes(self) -> DataFrame:
-        return self.lists.groupBy("cell").agg(F.count(F.lit(1)).alias("rows"))
-
 
 def exact_knn(
     queries: DataFrame,

@@ -212,25 +212,6 @@ def exact_topk(
     return np.concatenate(out_r), np.concatenate(out_c), np.concatenate(out_d)
 
 
-def merge_topk(
-    rows: np.ndarray,
-    cols: np.ndarray,
-    dist: np.ndarray,
-    tie: np.ndarray,
-    k: int,
-    n_rows: int,
-    with_ties: bool = False,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Merge partial top-k lists of the same rows into one; returns ``(row, col, distance, rank)``."""
-    order = np.lexsort((tie[cols], dist, rows))
-    rows, cols, dist = rows[order], cols[order], dist[order]
-    counts = np.bincount(rows, minlength=n_rows)
-    starts = np.concatenate(([0], np.cumsum(counts)[:-1]))
-    rank = np.arange(len(rows)) - starts[rows]
-    keep = _first_k_per_row(rows, k, n_rows, dist, with_ties)
-    return rows[keep], cols[keep], dist[keep], rank[keep]
-
-
 def pad_ranks(rows: np.ndarray, n_rows: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Row and rank of the empty slots that give every row exactly ``k`` ranks."""
     found = np.bincount(rows, minlength=n_rows)

@@ -517,6 +517,7 @@ def search_partitioned(
     iside = (
         items.join(F.broadcast(blocks), "cell")
         .withColumn("ib", F.least(F.floor(F.rand(seed) * F.col("nb")).cast("int"), F.col("nb") - 1))
+        .checkpoint()  # so that a task that runs again finds each item in the same block
         .withColumn("qb", F.explode(F.sequence(F.lit(0), F.col("nqb") - 1)))
         .select("cell", "ib", "qb", "item_id", "vector")
     )
@@ -612,13 +613,11 @@ def knn_search(
         return search_partitioned(
             queries, lists, centroids, k, nprobe, query_col, item_col, vector_col, pad, with_ties
         )
-    if plan == "auto":
-        dim = centroids.dim if centroids is not None else dim
-        _, est = _estimated_bytes(lists, dim)
-        if est > broadcast_bytes:
-            return search_partitioned(
-                queries, lists, centroids, k, nprobe, query_col, item_col, vector_col, pad, with_ties
-            )
+    _, est = _estimated_bytes(lists, centroids.dim if centroids is not None else dim)
+    if est > broadcast_bytes:
+        if plan == "broadcast":
+            raise ValueError(f"item lists of about {est} bytes exceed the broadcast limit of {broadcast_bytes}")
+        return search_partitioned(queries, lists, centroids, k, nprobe, query_col, item_col, vector_col, pad, with_ties)
     collected = collect_lists(lists, item_col, vector_col, centroids, max(broadcast_bytes, 1))
     itype = lists.schema[item_col].dataType
     return search_broadcast(queries, collected, k, nprobe, query_col, vector_col, itype, pad, with_ties)

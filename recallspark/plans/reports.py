@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallspark.functions.ids import role_num
-from recallspark.functions.vectors import DEFAULT_DIM, split_wide, valid_vector, vector_status
+from recallspark.functions.vectors import DEFAULT_DIM, split_wide, vector_status
 from recallspark.operators.cells import CentroidSet, assign_cells, probe_candidates, probe_cells
 from recallspark.operators.index import IvfIndex, exact_knn
 from recallspark.operators.knn import DEFAULT_BROADCAST_BYTES, collect_lists, count_probe_hits
@@ -224,7 +224,3 @@ def id_collisions(df: DataFrame, id_col: str) -> DataFrame:
         F.sort_array(F.collect_set(id_col)).alias("spellings"), F.count(F.lit(1)).alias("row_count")
     )
     return grouped.where(F.size("spellings") >= 2)
-
-
-def valid_centroid_rows(centroids: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
-    return centroids.where(valid_vector(F.col("centroid"), dim))

@@ -136,3 +136,11 @@ def test_plans_agree_on_the_role_tables(spark):
         results.append(sorted(tuple(r) for r in res.collect()))
     assert results[0] == results[1] == results[2]
     assert len(results[0]) > 0
+
+
+def test_a_forced_broadcast_is_refused_before_rows_are_collected(spark, monkeypatch):
+    monkeypatch.setattr(knn, "collect_lists", lambda *a, **b: pytest.fail("collected"))
+    items = spark.createDataFrame([(i, [float(i), 0.0]) for i in range(10)], "item_id long, vector array<float>")
+    queries = items.withColumnRenamed("item_id", "query_id")
+    with pytest.raises(ValueError, match="broadcast limit"):
+        knn.knn_search(queries, items, k=1, plan="broadcast", broadcast_bytes=50, dim=2)
