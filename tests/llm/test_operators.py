@@ -84,17 +84,29 @@ def test_suffix_array():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-def test_line_runs(docs, texts):
+def test_line_runs(spark, texts):
+    long, half = PROSE[:700], " ".join(f"half{i}" for i in range(30))
+    # Made-up texts: long passages of one and two lines within other lines, and short documents that occur again.
+    more = [
+        f"{half}\n\n{half} more\nend", f"start\n{half}\n\n{half} more", f"{half}\nother", f"a\n{long}\nb", f"c\n{long}\nd",
+        "one", "one\n", "short\ntext", "short\n \ntext", "short\ntext\nwith more", "short", f"{half}\n{half}\n{half}",
+        " ".join(["w"] * 49) + "\nx y", "z\n" + " ".join(["w"] * 49), " ".join(["w"] * 49) + "\nx", " ".join(["w"] * 49) + "\nx\nq",
+    ]
+    texts = texts | {1000 + i: text for i, text in enumerate(more)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
     got = {r.doc_id: r.text or "" for r in line_runs.drop_later_lines(docs).collect()}
     seen = set()
     for key, text in texts.items():
         lines, gone = text.split("\n"), set()
         filled = [i for i, line in enumerate(lines) if WORD.search(line)]
-        for s in range(len(filled) - 2):
-            run = tuple(lines[filled[s + j]] for j in range(3))
-            if run in seen:
-                gone.update(range(filled[s], filled[s + 2] + 1))
-            seen.add(run)
+        for s in range(len(filled)):
+            for n in range(1, min(3, len(filled) - s) + 1):
+                run = tuple(lines[i] for i in filled[s : s + n])
+                if n < 3 and n < len(filled) and len(WORD.findall(" ".join(run))) < 50:
+                    continue
+                if run in seen:
+                    gone.update(range(filled[s], filled[s + n - 1] + 1))
+                seen.add(run)
         left = "\n".join(line for i, line in enumerate(lines) if i not in gone)
         assert got.get(key) == (None if gone and not left.strip() else left), key
 
