@@ -165,12 +165,12 @@ def train_centroids(
 ) -> TrainedCentres:
     """Learn ``nlist`` centres from the item vectors by Lloyd's k-means.
 
-    With ``rounds`` a fixed number of rounds runs; otherwise rounds repeat
+    With ``rounds`` a fixed number of rounds runs, each over all items; otherwise rounds repeat
     until each centre is the mean of its members (to a millionth of the largest
     coordinate, and to a thousandth at most).  If that takes more than ``max_rounds``
     rounds the job fails; by default there is no limit.  When the
-    items exceed ``points_per_cell * nlist`` rows, training runs on a
-    reproducible sample and then continues over all items until it is stable
+    items then exceed ``points_per_cell * nlist`` rows, training starts on a
+    reproducible sample and continues over all items until it is stable
     again, so the final centres are a fixed point of the whole set.
     """
     checkpoint_root(items.sparkSession)
@@ -178,7 +178,7 @@ def train_centroids(
     total = pts.count()
     if total < nlist:
         raise ValueError(f"k-means needs at least nlist={nlist} items, got {total}")
-    use_sample = points_per_cell is not None and total > points_per_cell * nlist
+    use_sample = rounds is None and points_per_cell is not None and total > points_per_cell * nlist
     train = training_sample(pts, nlist, points_per_cell, seed, id_col, vector_col) if use_sample else pts
     # The checkpoint cuts the lineage (a lost executor rereads it); the cache
     # on top spares every round the decoding of the checkpoint files.
@@ -192,7 +192,7 @@ def train_centroids(
     largest = largest_coordinate(pts, vector_col) if rounds is None or scale is None else 0.0
     scale = scale or fixed_point_scale(largest, total)
     near = min(1e-3, 1e-6 * largest)
-    stages = [train, pts] if use_sample and rounds is None else [train]
+    stages = [train, pts] if use_sample else [train]
     for stage in stages:
         if stage is pts:
             train.unpersist()
