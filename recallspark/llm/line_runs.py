@@ -1,10 +1,10 @@
 """Delete runs of lines that already stand earlier in the corpus.
 
-Winnowing picks the smallest line hash of every window of ``run`` neighbouring
-lines as its fingerprint, so two equal windows always share one, at the same
-place.  Only fingerprints that occur again are followed up: the windows around
-them are compared, which extends each match line by line in both directions, and
-every line in a window that stands earlier is deleted.
+The smallest line hash of every window of ``run`` neighbouring lines is its
+fingerprint, as in winnowing, so two equal windows always share one.  Only windows
+whose fingerprint occurs again are compared, by a hash of all their lines, and every
+line in a window that stands earlier is deleted.  Overlapping windows make up longer
+runs.
 
 One or two lines are a run of their own if they have many words or are a whole
 document; these are compared by a hash of all their lines.
