@@ -1,10 +1,8 @@
 """Find and remove long word passages that already occur in an earlier document.
 
-The corpus is read as a de Bruijn graph: every window of ``WINDOW`` words is an edge
-from its first words to its last ones.  Only windows that can be repeated become
-edges.  Edges found in several documents are joined with their occurrences, and
-edges that follow one another both in a document and in the document they were first
-seen in form a path without branches, which is kept as one span with its source.
+Every window of ``WINDOW`` words that can be repeated is joined with the place where
+it was first seen.  Windows that follow one another both in a document and in the
+document they were first seen in are kept as one span with its source.
 """
 
 from __future__ import annotations
