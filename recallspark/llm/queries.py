@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from recallspark.llm import (
     benchmark_leaks,
     byte_passages,
+    collocations,
+    hard_negatives,
     line_runs,
     near_copies,
+    ngram_join,
     piece_codec,
     quality_rules,
     token_counts,
@@ -80,3 +83,18 @@ def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Quality measures and the verdict on each document."""
     return quality_rules.document_quality(_documents(spark, tables))
+
+
+def linked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The group that each document's links lead to, by a join on 4-word n-grams."""
+    return ngram_join.document_links(_documents(spark, tables))
+
+
+def negatives_for_training(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows of another label that score just below the positives of every fiftieth embedding."""
+    return hard_negatives.embedding_negatives(spark.read.parquet(f"{tables}/embeddings.parquet"))
+
+
+def collocations_per_language(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language that stand together most."""
+    return collocations.collocations(_documents(spark, tables))
