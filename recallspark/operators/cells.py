@@ -44,10 +44,16 @@ class CentroidSet:
 
 
 def collect_centroids(
-    centroids: DataFrame, cell_col: str = "cell", vector_col: str = "centroid", dim: int | None = None
+    centroids: DataFrame,
+    cell_col: str = "cell",
+    vector_col: str = "centroid",
+    dim: int | None = None,
+    may_be_empty: bool = False,
 ) -> CentroidSet:
     """Bring a centre table to the driver after checking that it is small and usable."""
     n = centroids.count()
+    if n == 0 and may_be_empty:
+        return CentroidSet(np.zeros(0, np.int64), np.zeros((0, dim or 0)))
     if n == 0:
         raise ValueError("the centre table is empty")
     width = dim or 1

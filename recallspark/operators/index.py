@@ -7,12 +7,18 @@ be saved as two tables and loaded again, so later searches skip training.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from recallspark.operators.cells import CentroidSet, assign_cells, collect_centroids
 from recallspark.operators.knn import DEFAULT_BROADCAST_BYTES, knn_search
+from recallspark.operators.training import initial_centres
+
+#: Up to this many items, an exhaustive search scores all of them.
+FEWEST_IN_CELLS = 8192
 
 
 @dataclass
@@ -41,7 +47,7 @@ class IvfIndex:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, id_col: str, vector_col: str = "vector") -> IvfIndex:
-        centroids = collect_centroids(spark.read.parquet(f"{path}/centroids"))
+        centroids = collect_centroids(spark.read.parquet(f"{path}/centroids"), may_be_empty=True)
         lists = spark.read.parquet(f"{path}/lists")
         return cls(centroids=centroids, lists=lists, id_col=id_col, vector_col=vector_col)
 
@@ -86,7 +92,18 @@ def exact_knn(
     with_ties: bool = False,
     dim: int = 64,
 ) -> DataFrame:
-    """Exhaustive k-nearest-neighbour join: every item is a candidate for every query."""
+    """Exhaustive k-nearest-neighbour join: every item is a candidate for every query.
+
+    Many items are first put into cells around some of them.  The rows are the same, but
+    most cells are then too far from a query to be searched (see :func:`~recallspark.operators.knn.nearest_of_all`).
+    """
+    if plan == "auto" and FEWEST_IN_CELLS < (n := items.count()) <= broadcast_bytes // (dim * 4 + 16):
+        some = initial_centres(items, math.isqrt(n), "", item_col, vector_col)
+        index = IvfIndex.build(items, CentroidSet(np.arange(len(some)), some), item_col, vector_col)
+        return knn_search(
+            queries, index.lists, index.centroids, k, len(some), query_col, item_col, vector_col, pad,
+            broadcast_bytes=broadcast_bytes, with_ties=with_ties,
+        )
     return knn_search(
         queries,
         items,

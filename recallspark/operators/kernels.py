@@ -53,7 +53,7 @@ def all_pairs_ordered(q: np.ndarray, x: np.ndarray) -> np.ndarray:
     return out
 
 
-def _rescore(qT: np.ndarray, xT: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
+def ordered_distances(qT: np.ndarray, xT: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
     """Ordered squared distances of the pairs ``(q[rows], x[cols])``, from transposed matrices.
 
     One position at a time, added left to right: the same order (and the same
@@ -67,7 +67,7 @@ def _rescore(qT: np.ndarray, xT: np.ndarray, rows: np.ndarray, cols: np.ndarray)
     return acc
 
 
-def _first_k_per_row(
+def first_k_per_row(
     rows: np.ndarray, k: int, n_rows: int, dist: np.ndarray | None = None, with_ties: bool = False
 ) -> np.ndarray:
     """For entries sorted by row (then distance), a mask of the first ``k`` of every row.
@@ -150,10 +150,10 @@ def topk_over_blocks(
     c = np.concatenate(cand_c)
     if xT is None:
         xT = np.ascontiguousarray(x.T)
-    d = _rescore(np.ascontiguousarray(q.T), xT, r, c)
+    d = ordered_distances(np.ascontiguousarray(q.T), xT, r, c)
     order = np.lexsort((tie[c], d, r))
     r, c, d = r[order], c[order], d[order]
-    keep = _first_k_per_row(r, k, m, d, with_ties)
+    keep = first_k_per_row(r, k, m, d, with_ties)
     return r[keep], c[keep], d[keep]
 
 
@@ -189,7 +189,7 @@ def exact_topk(
         dist = d.ravel()
         order = np.lexsort((tie[cols], dist, rows))
         rows, cols, dist = rows[order], cols[order], dist[order]
-        keep = _first_k_per_row(rows, kk, m, dist, with_ties)
+        keep = first_k_per_row(rows, kk, m, dist, with_ties)
         return rows[keep], cols[keep], dist[keep]
     if qnorm is None:
         qnorm = np.einsum("ij,ij->i", q, q)

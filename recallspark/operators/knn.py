@@ -26,6 +26,7 @@ the empty ranks carry a null item and distance.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -39,9 +40,12 @@ from recallspark.functions.vectors import squared_l2
 from recallspark.operators.cells import CentroidSet, _arrow_schema, probe_cells
 from recallspark.operators.kernels import (
     CACHE_BYTES,
+    ERR_FACTOR,
     Q_TILE,
     X_TILE,
     exact_topk,
+    first_k_per_row,
+    ordered_distances,
     pad_ranks,
     topk_over_blocks,
     vectors_to_matrix,
@@ -175,32 +179,77 @@ def _ivf_topk(
     return np.concatenate(out_r), np.concatenate(out_c), np.concatenate(out_d)
 
 
-def probe_hits(q: np.ndarray, lists: ItemLists, k: int, nprobes: list[int]) -> np.ndarray:
-    """How many of each query row's ``k`` nearest items its nearest cells hold, one column per number of cells.
+def nearest_of_all(
+    q: np.ndarray, lists: ItemLists, k: int, with_ties: bool = False
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The ``k`` nearest of all items for every query row, without scoring most of them.
 
-    The ``k`` nearest are those of an exhaustive search, items tied at the ``k``-th
-    distance included, and no row counts more than ``min(k, items)`` hits.  The
-    search starts in the nearest cells.  By the triangle inequality no item of a
-    cell is nearer than the centre's distance less the cell's reach, so a cell
-    where that exceeds the ``k``-th distance found so far is skipped.
+    Each query first searches its nearest cells, at least as many as hold ``k`` items.  By the
+    triangle inequality no item of another cell is nearer than the centre's distance less the
+    cell's reach.  So a cell where that exceeds the ``k``-th distance found is skipped,
+    and from the others only items within that distance are taken.
+
+    Yields for some rows at a time: the first row, then row, item and distance of what was found, and
+    all cells of each row by distance.
     """
-    ncell, start = len(lists.cells), min(START_CELLS, len(lists.cells))
-    tiles = int(np.maximum(1, -(-np.diff(lists.offsets) // X_TILE)).sum())
-    step = int(np.clip(CACHE_BYTES // (8 * k * tiles), 16, Q_TILE))
-    hits = np.zeros((len(q), len(nprobes)), np.int32)
+    sizes, ncell = np.diff(lists.offsets), len(lists.cells)
+    step = int(np.clip(CACHE_BYTES // (8 * k * max(START_CELLS, 1)), 16, Q_TILE))
     for q0 in range(0, len(q), step):
         qc = q[q0 : q0 + step]
         qn, n = np.einsum("ij,ij->i", qc, qc), len(qc)
         _, cells, dist = exact_topk(qc, lists.centroids, ncell)
         cells, far = cells.reshape(n, ncell), np.sqrt(dist).reshape(n, ncell)
-        r, _, d = _topk_in_cells(qc, qn, lists, k, np.repeat(np.arange(n), start), cells[:, :start].ravel(), False)
+        before = np.cumsum(sizes[cells], axis=1) - sizes[cells]
+        start = (np.arange(ncell) < START_CELLS) | (before < k)
+        r, at = np.nonzero(start)
+        r, c, d = _topk_in_cells(qc, qn, lists, k, r, cells[r, at], with_ties)
         found = np.bincount(r, minlength=n)
         bound = np.full(n, np.inf)
-        bound[found == k] = np.sqrt(d[np.cumsum(found)[found == k] - 1])
+        full = found >= k
+        bound[full] = d[np.cumsum(found)[full] - 1]
         # The margin is far above the rounding errors of the distances.
         reach = lists.reach[cells]
-        r, at = np.nonzero(far - reach <= bound[:, None] + 1e-9 * (far + reach))
-        r, c, _ = _topk_in_cells(qc, qn, lists, k, r, cells[r, at], True)
+        left = ~start & (sizes[cells] > 0) & (far - reach <= np.sqrt(bound)[:, None] + 1e-9 * (far + reach))
+        rows, at = np.nonzero(left)
+        if len(rows):
+            more_r, more_c = _within(qc, qn, lists, rows, cells[rows, at], bound)
+            more_d = ordered_distances(np.ascontiguousarray(qc.T), lists.xT, more_r, more_c)
+            r, c, d = np.concatenate([r, more_r]), np.concatenate([c, more_c]), np.concatenate([d, more_d])
+            order = np.lexsort((lists.tie[c], d, r))
+            r, c, d = r[order], c[order], d[order]
+            keep = first_k_per_row(r, k, n, d, with_ties)
+            r, c, d = r[keep], c[keep], d[keep]
+        yield q0, r, c, d, cells
+
+
+def _within(
+    q: np.ndarray, qnorm: np.ndarray, lists: ItemLists, rows: np.ndarray, cells: np.ndarray, bound: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query row and an item of one of its cells that can be within the row's squared distance ``bound``."""
+    found_r, found_c = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    order = np.argsort(cells, kind="stable")
+    for group in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
+        own, cell = rows[group], cells[group[0]]
+        for lo in range(lists.offsets[cell], lists.offsets[cell + 1], X_TILE):
+            hi = min(lo + X_TILE, lists.offsets[cell + 1])
+            norms = lists.xnorm[lo:hi]
+            limit = bound[own] + 2.0 * ERR_FACTOR * (np.sqrt(qnorm[own]) + np.sqrt(norms.max())) ** 2 - qnorm[own]
+            r, c = np.nonzero(norms - 2.0 * (q[own] @ lists.x64[lo:hi].T) <= limit[:, None])
+            found_r.append(own[r])
+            found_c.append(c + lo)
+    return np.concatenate(found_r), np.concatenate(found_c)
+
+
+def probe_hits(q: np.ndarray, lists: ItemLists, k: int, nprobes: list[int]) -> np.ndarray:
+    """How many of each query row's ``k`` nearest items its nearest cells hold, one column per number of cells.
+
+    The ``k`` nearest are those of an exhaustive search, items tied at the ``k``-th
+    distance included, and no row counts more than ``min(k, items)`` hits.
+    """
+    ncell = len(lists.cells)
+    hits = np.zeros((len(q), len(nprobes)), np.int32)
+    for q0, r, c, _, cells in nearest_of_all(q, lists, k, with_ties=True):
+        n = len(cells)
         rank = np.empty((n, ncell), np.int64)
         rank[np.arange(n)[:, None], cells] = np.arange(ncell)
         rank = rank[r, np.searchsorted(lists.offsets, c, "right") - 1]
@@ -234,12 +283,15 @@ def _search_one_batch(
     vcol: str,
     with_ties: bool = False,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    q = vectors_to_matrix(batch.column(vcol), lists.dim)
+    q = vectors_to_matrix(batch.column(vcol), lists.dim or None)
     m = batch.num_rows
     ncell = len(lists.cells)
     x, xnorm = lists.x64, lists.xnorm
     qnorm = np.einsum("ij,ij->i", q, q)
-    if lists.centroids is None or nprobe >= ncell:
+    if lists.centroids is not None and nprobe >= ncell and len(lists.vectors):
+        parts = [(r + q0, c, d) for q0, r, c, d, _ in nearest_of_all(q, lists, k, with_ties)]
+        rows, cols, dist = (np.concatenate(part) for part in zip(*parts, strict=True))
+    elif lists.centroids is None or nprobe >= ncell:
         rows, cols, dist = exact_topk(
             q, x, k, tie=lists.tie, qnorm=qnorm, xnorm=xnorm, with_ties=with_ties, xT=lists.xT
         )

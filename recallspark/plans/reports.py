@@ -156,8 +156,11 @@ def recall_by_nprobe(
     number of items in its ``p`` nearest cells at distance ``<= r``, capped at
     ``m``, over ``m``.  Ties never lower it.  One row per distinct effective
     ``nprobe`` (capped at the number of cells): query rows, mean and minimum.
+    Without centres there are no rows.
     """
     ncell = len(centroids)
+    if not ncell:
+        return queries.sparkSession.createDataFrame([], "nprobe int, players bigint, mean_recall double, min_recall double")
     effective = sorted({min(int(p), ncell) for p in nprobes})
     n_items = items.count()
     m = min(k, n_items)

@@ -83,6 +83,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, with its parents, unless it exists."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
+def folder_depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to a folder, relative paths resolved."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return int(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hpath).depth())
+
+
 def list_file_names(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
     """Names of the files directly inside ``folder`` matching ``glob`` (a metadata listing)."""
     jvm = spark.sparkContext._jvm

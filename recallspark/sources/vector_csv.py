@@ -1,7 +1,8 @@
 """Headerless vector CSV exports: file selection, line parsing and quarantine.
 
 An export folder holds ``players/`` (query vectors) and ``clubs/`` (item
-vectors); each data line is ``id,x1,...,x64``.  Files are read as text so that
+vectors); each data line is ``id,x1,...,x64``.  Where the two lie apart, a
+mapping of these names to paths takes the place of the folder.  Files are read as text so that
 every line can be judged on its own: valid lines become ``(id, vector)`` rows
 and faulty ones are set aside with their file, line number and reason.
 
@@ -20,16 +21,21 @@ aggregated and joined back.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recallspark.functions.ids import NUMERIC_ID_PATTERN
 from recallspark.functions.vectors import DEFAULT_DIM, INF
-from recallspark.session import path_exists
+from recallspark.session import folder_depth, path_exists
 
 FOLDERS = ("players", "clubs")
+#: One folder with ``players`` and ``clubs`` in it, or the path of each by name.
+ExportRoot = str | Mapping[str, str]
+LINE_DDL = (
+    "line string, file_path string, file_name string, block bigint, modified_at timestamp, folder string, path string"
+)
 PART_FILE_GLOB = "*part-*"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 NON_FINITE_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)\z"
@@ -57,16 +63,23 @@ def select_part_files(paths: DataFrame, path_col: str = "path", folders: Sequenc
     return sel.withColumn("file_order", F.row_number().over(order).cast("int"))
 
 
-def _line_rows(text: DataFrame, folders: Sequence[str]) -> DataFrame:
+def folder_path(root: ExportRoot, folder: str) -> str:
+    """Where the files of ``players`` or ``clubs`` lie."""
+    return (root[folder] if isinstance(root, Mapping) else f"{root.rstrip('/')}/{folder}").rstrip("/")
+
+
+def _line_rows(text: DataFrame, folder: str, depth: int) -> DataFrame:
+    """The lines of data files directly inside a folder that ``depth`` names lead to."""
     raw = text.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.lit(folder).alias("folder"),
     )
-    folder = F.regexp_extract(F.col("file_path"), r"/([^/]+)/[^/]+$", 1)
-    raw = raw.withColumn("folder", folder).where(F.col("folder").isin(*folders) & is_part_file(F.col("file_name")))
+    names = F.split(F.regexp_replace("file_path", "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?/+", ""), "/+")
+    raw = raw.where((F.size(names) == depth + 1) & is_part_file(F.col("file_name")))
     return raw.withColumn("path", F.concat_ws("/", "folder", "file_name"))
 
 
@@ -75,47 +88,40 @@ def with_positions(lines: DataFrame) -> DataFrame:
     return lines.withColumn("pos", F.monotonically_increasing_id())
 
 
-def read_lines(spark: SparkSession, root: str, folders: Sequence[str] = FOLDERS) -> DataFrame:
-    """Every line of the data files directly inside ``root/<folder>``.
+def read_lines(spark: SparkSession, root: ExportRoot, folders: Sequence[str] = FOLDERS) -> DataFrame:
+    """Every line of the data files directly inside the given folders of an export.
 
     Columns: ``line`` (text without its line feed), ``file_path`` (full URI),
     ``file_name``, ``block`` (split start), ``modified_at``, ``folder``,
-    ``path`` (relative to ``root``) and ``pos`` (scan position).
+    ``path`` (folder and file name) and ``pos`` (scan position).
     """
-    root = root.rstrip("/")
-    present = [f"{root}/{f}" for f in folders if path_exists(spark, f"{root}/{f}")]
-    if not present:
-        text = spark.createDataFrame([], "value string").select(
-            "value",
-            F.struct(
-                F.lit(None).cast("string").alias("file_path"),
-                F.lit(None).cast("string").alias("file_name"),
-                F.lit(None).cast("bigint").alias("file_block_start"),
-                F.lit(None).cast("timestamp").alias("file_modification_time"),
-            ).alias("_metadata"),
-        )
-    else:
-        text = spark.read.option("lineSep", "\n").option("pathGlobFilter", PART_FILE_GLOB).text(present)
-    return with_positions(_line_rows(text, folders))
+    lines = spark.createDataFrame([], LINE_DDL)
+    for folder in folders:
+        path = folder_path(root, folder)
+        if path_exists(spark, path):
+            text = spark.read.option("lineSep", "\n").option("pathGlobFilter", PART_FILE_GLOB).text(path)
+            lines = lines.unionByName(_line_rows(text, folder, folder_depth(spark, path)))
+    return with_positions(lines)
 
 
 def stream_lines(
-    spark: SparkSession, root: str, folder: str, max_files_per_trigger: int = 1
+    spark: SparkSession, root: ExportRoot, folder: str, max_files_per_trigger: int = 1
 ) -> DataFrame:
-    """The lines of ``root/<folder>`` as a file stream, ``max_files_per_trigger`` files per micro-batch.
+    """The lines of an export folder as a file stream, ``max_files_per_trigger`` files per micro-batch.
 
     Same columns as :func:`read_lines` except ``pos``, which streaming plans
     cannot carry; add it per micro-batch with :func:`with_positions`.  Files
     are never skipped for their age, so late files with old timestamps count.
     """
+    path = folder_path(root, folder)
     text = (
         spark.readStream.option("lineSep", "\n")
         .option("pathGlobFilter", PART_FILE_GLOB)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("maxFileAge", "36500d")
-        .text(f"{root.rstrip('/')}/{folder}")
+        .text(path)
     )
-    return _line_rows(text, [folder])
+    return _line_rows(text, folder, folder_depth(spark, path))
 
 
 def split_offsets(lines: DataFrame) -> DataFrame:
@@ -176,7 +182,7 @@ def parse_lines(lines: DataFrame, dim: int = DEFAULT_DIM, numeric_id_folders: Se
 
 def read_vector_csv(
     spark: SparkSession,
-    root: str,
+    root: ExportRoot,
     dim: int = DEFAULT_DIM,
     folders: Sequence[str] = FOLDERS,
     numeric_id_folders: Sequence[str] = (),
@@ -192,7 +198,7 @@ def read_vector_csv(
 
 def quarantine_lines(
     spark: SparkSession,
-    root: str,
+    root: ExportRoot,
     dim: int = DEFAULT_DIM,
     folders: Sequence[str] = FOLDERS,
     numeric_id_folders: Sequence[str] = (),
@@ -205,7 +211,7 @@ def quarantine_lines(
 
 def split_vector_csv(
     spark: SparkSession,
-    root: str,
+    root: ExportRoot,
     dim: int = DEFAULT_DIM,
     folders: Sequence[str] = FOLDERS,
     numeric_id_folders: Sequence[str] = (),

@@ -32,6 +32,8 @@ from recallspark.session import checkpoint_root, list_file_names, path_exists
 from recallspark.sources.neighbor_csv import CAP_BY_BATCH, read_neighbors_csv_by_batch, write_neighbors_csv_by_batch
 from recallspark.sources.vector_csv import (
     PART_FILE_GLOB,
+    ExportRoot,
+    folder_path,
     is_part_file,
     number_lines,
     parse_lines,
@@ -74,7 +76,7 @@ class StreamRun:
 
 
 def _club_index(
-    spark: SparkSession, root: str, index_path: str, nlist: int | None, dim: int
+    spark: SparkSession, root: ExportRoot, index_path: str, nlist: int | None, dim: int
 ) -> tuple[IvfIndex, DataFrame]:
     if path_exists(spark, f"{index_path}/lists/_SUCCESS"):
         index = IvfIndex.load(spark, index_path, "clubid")
@@ -82,8 +84,8 @@ def _club_index(
         valid, faulty = split_vector_csv(spark, root, dim, folders=("clubs",))
         faulty.write.mode("overwrite").parquet(f"{index_path}/quarantine")
         clubs = valid.select(F.col("id").alias("clubid"), "vector").checkpoint()
-        if nlist is None:
-            nlist = default_nlist(clubs.count())
+        total = clubs.count()
+        nlist = default_nlist(total) if nlist is None else min(nlist, total)
         trained = train_centroids(clubs, nlist, id_col="clubid")
         trained.to_dataframe(spark).coalesce(1).write.mode("overwrite").parquet(f"{index_path}/trained")
         index = IvfIndex.build(clubs, trained.centroids, "clubid").save(index_path)
@@ -92,7 +94,7 @@ def _club_index(
 
 def retrieve_by_file(
     spark: SparkSession,
-    root: str,
+    root: ExportRoot,
     output: str,
     checkpoint: str,
     nlist: int | None = None,
@@ -105,6 +107,7 @@ def retrieve_by_file(
 ) -> StreamRun:
     """Run the stream until every player file present has been processed, then stop.
 
+    ``root`` is a folder with ``players`` and ``clubs`` in it, or maps these names to folders anywhere.
     ``checkpoint`` holds the stream's progress, the batch-number table, the
     saved club index and the faulty lines: those of player files in
     ``quarantine/batch=<n>``, those of club files in ``index/quarantine``.
@@ -113,7 +116,7 @@ def retrieve_by_file(
     checkpoint_root(spark)
     index, centroids = _club_index(spark, root, f"{checkpoint}/index", nlist, dim)
     numbers = BatchNumbers(spark, f"{checkpoint}/batches")
-    present = [n for n in list_file_names(spark, f"{root.rstrip('/')}/players", PART_FILE_GLOB)]
+    present = [n for n in list_file_names(spark, folder_path(root, "players"), PART_FILE_GLOB)]
     present = [n for n in present if not n.startswith((".", "_")) and "part-" in n]
     numbers.assign(present)
     searcher = PreparedSearch(index.lists, index.centroids, "clubid", broadcast_bytes=broadcast_bytes, dim=dim)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from recallspark import runs
 from recallspark.functions.ids import id_digits, role_num
 from recallspark.operators.cells import assign_cells
-from recallspark.operators.training import train_centroids, training_sample
+from recallspark.operators.cells import CentroidSet
+from recallspark.operators.training import LloydRounds, train_centroids, training_sample
 
 
 def tables():
@@ -57,6 +58,28 @@ def test_training_reaches_a_fixed_point_whatever_the_partitioning(spark):
             assert np.max(np.abs(mean - a.centroids.matrix[i])) <= 1e-3 * scale
 
 
+def test_rounds_skip_settled_points_and_stay_exact(spark):
+    """Twelve made-up crowds of points, one of them twice as a centre: each round gives the plain means."""
+    rng = np.random.default_rng(4)
+    points = (rng.normal(size=(12, 8))[rng.integers(0, 12, 3000)] * 4 + rng.normal(size=(3000, 8)) * 0.5).round(3)
+    df = spark.createDataFrame([(row.tolist(),) for row in points], "vector array<double>").repartition(5)
+    centres = CentroidSet(np.arange(9), points[[0, 0, *range(1, 8)]].copy())
+    rounds = LloydRounds(df, float(1 << 30), len(points))
+    for _ in range(12):
+        nearest = ((points[:, None] - centres.matrix) ** 2).sum(2).argmin(1)
+        means, members = rounds.run(centres)
+        assert members.tolist() == np.bincount(nearest, minlength=9).tolist()
+        for cell in np.flatnonzero(members):
+            assert np.allclose(means[cell], points[nearest == cell].mean(0), atol=1e-6)
+        centres = CentroidSet(centres.cells, means)
+    rounds.close()
+    assert rounds.work[0] == 3000 and min(rounds.work) < 300
+
+
+def test_training_without_items_has_no_centres(spark):
+    assert len(train_centroids(spark.createDataFrame([], "id bigint, vector array<float>"), 0).centroids) == 0
+
+
 def test_training_sample_is_reproducible_and_bounded(spark):
     clubs = runs.valid_clubs(spark, tables())
     s1 = sorted((r["clubid"], tuple(r["vector"])) for r in training_sample(clubs.repartition(2), 1, 10, id_col="clubid").collect())
