@@ -86,18 +86,22 @@ def drop_later_lines(
     one document each and lose the same lines.
     """
     found = later_lines(df, key, text, run, words).select(F.col(key).alias("_key"), F.col("lines").alias("_lines"))
+    names, df = df.columns, df.select(F.struct(*[df[f"`{name}`"] for name in df.columns]).alias("_row"))
+    # The outer transform gives the split text a name, so that it is split once and not for every line.
     left = F.expr(
-        f"""array_join(transform(array_except(sequence(0, size(split(`{text}`, '\\n')) - 1), _lines),
-                                 i -> split(`{text}`, '\\n')[i]), '\\n')"""
+        f"""array_join(transform(array(split(_row.`{text}`, '\\n')), every ->
+                transform(array_except(sequence(0, size(every) - 1), _lines), i -> every[i]))[0], '\\n')"""
     )
-    joined = df.join(found, df[key] == F.col("_key"), "left")
-    changed = joined.withColumn(text, F.when(F.col("_lines").isNull(), F.col(text)).otherwise(left))
-    kept = changed.where(F.col("_lines").isNull() | F.col(text).rlike(r"[^\x20\x09-\x0D]"))
-    return kept.select(*[kept[name] for name in df.columns])
+    joined = df.join(found, F.col("_row")[key] == F.col("_key"), "left")
+    old = F.col("_row")[text]
+    joined = joined.withColumn("_text", F.when(F.col("_lines").isNull(), old).otherwise(left))
+    kept = joined.where(F.col("_lines").isNull() | F.col("_text").rlike(r"[^\x20\x09-\x0D]"))
+    return kept.select(*[F.col("_text" if name == text else f"_row.`{name}`").alias(name) for name in names])
 
 
 def documents_without_repeated_runs(documents: DataFrame) -> DataFrame:
     """Every document that has words left, with its text after the deletion and the number of lines deleted."""
     before = F.size(F.split("text", "\n"))
     cut = drop_later_lines(documents.select("doc_id", "text", before.alias("n_lines")))
-    return cut.select("doc_id", "text", (F.col("n_lines") - F.size(F.split("text", "\n"))).alias("n_removed"))
+    removed = F.coalesce(F.col("n_lines") - F.size(F.split("text", "\n")), F.lit(0))
+    return cut.select("doc_id", "text", removed.alias("n_removed"))

@@ -15,8 +15,9 @@ to can hold it:
 from __future__ import annotations
 
 import hashlib
+import json
 import os
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from recallspark.session import new_workspace, ship_package
 #: Bytes of text in a shard (about), and keys in a bucket of the index.
 SHARD_BYTES = 64 << 20
 BUCKET_KEYS = 50_000
+#: Words that are encoded together.
+LINE_WORDS = 100
 
 _PLACE = np.dtype([("shard", "<i4"), ("block", "<i4"), ("first", "<i8"), ("length", "<i8")])
 
@@ -97,8 +100,25 @@ def _word_encoder(definition: str, kind: np.dtype):
 
     tokenizer = Tokenizer.from_str(definition)
 
+    last = np.zeros(tokenizer.get_vocab_size(), bool)  # the tokens that end a word
+    if suffix := json.loads(definition)["model"].get("end_of_word_suffix"):
+        last[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def encoded(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def library(texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # Words of letters are encoded many at a time, which is faster, and cut apart where a word ends.
+        words = [text for text in texts if text.lower().isalpha()]
+        lines = encoded([" ".join(words[i : i + LINE_WORDS]) for i in range(0, len(words), LINE_WORDS)])
+        ids = np.fromiter(chain.from_iterable(lines), kind, sum(map(len, lines)))
+        ends, data, known = (np.flatnonzero(last[ids]) + 1) * kind.itemsize, ids.tobytes(), {}
+        # Each word has at least one end; with more ends than words, the tokenizer has cut some word in two.
+        if len(ends) == len(words):
+            known = dict(zip(words, (data[a:b] for a, b in pairwise([0, *ends.tolist()])), strict=True))
+        rest = [text for text in texts if text not in known]
+        known.update(zip(rest, (np.array(own, kind).tobytes() for own in encoded(rest)), strict=True))
+        return [known[text] for text in texts]
 
     stems = ChunkTable(library)
 
@@ -106,16 +126,19 @@ def _word_encoder(definition: str, kind: np.dtype):
         # Letters and the full stop or comma after them are merged apart, so "end", "End" and "end." share one entry.
         parts = []
         for word in words:
+            if word.isalpha():  # letters from A to Z only
+                parts.append((word.lower().decode(), ""))
+                continue
             text = word.decode("utf-8", "replace")
             stem = text.rstrip(".,;:!?")
             if stem.isascii() and stem.isalpha():
                 parts.append((stem.lower(), text[len(stem) :]))
-            elif stem.isalpha():
+            elif stem.lower().isalpha():  # a dotted capital I leaves a mark that would join the stop
                 parts.append((stem, text[len(stem) :]))
             else:
                 parts.append((text, ""))
         stems.learn(chain.from_iterable(parts))
-        return [stems[a] + stems[b] for a, b in parts]
+        return [stems[a] + stems[b] if b else stems[a] for a, b in parts]
 
     return encode
 

@@ -36,7 +36,7 @@ LINES = "\n".join(f"line {i} of the text" for i in range(8))
 TEXTS = [
     "", None, " \t\n ", "one", "one two", "One  two", PROSE, PROSE, PROSE.replace("and50", "changed"),
     "intro " + PROSE[300:900] + " outro", LINES, "top\n" + LINES + "\nbottom", LINES + "\n" + LINES,
-    "a" * 450, "é" * 160, "x<|endoftext|> y  z\x1c　▁▁ w", "don't STOP... 日本語 🙂", (PROSE + "\n") * 40,
+    "a" * 450, "é" * 160, "x<|endoftext|> y  z\x1c　▁▁ w", "don't STOP... 日本語 🙂", "TARİHİ. ŞİİR, İ! ŉ; ǅungla. ﬁne. ΟΔΟΣ.", (PROSE + "\n") * 40,
 ]
 
 
@@ -84,6 +84,17 @@ def test_suffix_array():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_line_runs_of_a_text_with_many_lines(spark):
+    """Two made-up texts that share 60,000 lines, in a table whose columns are named like those used inside."""
+    shared = "\n".join(f"line {i} of many" for i in range(60_000))
+    docs = spark.createDataFrame([(1, shared, 5), (2, f"new\n{shared}\nend", 6), (3, None, 7)], "doc_id long, text string, _lines int")
+    docs = docs.selectExpr("*", "_lines as _key", "_lines as _text", "_lines as _row")
+    got = {r.doc_id: tuple(r)[1:] for r in line_runs.drop_later_lines(docs).collect()}
+    assert got == {1: (shared, 5, 5, 5, 5), 2: ("new\nend", 6, 6, 6, 6), 3: (None, 7, 7, 7, 7)}
+    removed = {r.doc_id: r.n_removed for r in line_runs.documents_without_repeated_runs(docs).collect()}
+    assert removed == {1: 0, 2: 60_000, 3: 0}
+
+
 def test_line_runs(spark, texts):
     long, half = PROSE[:700], " ".join(f"half{i}" for i in range(30))
     # Made-up texts: long passages of one and two lines within other lines, and short documents that occur again.
