@@ -1,10 +1,11 @@
 """Word pairs and triples that stand together more often than their parts suggest, for each language.
 
-Phrases are counted in two passes over the texts.  The first counts hashes of word pairs and
-marks the frequent ones in a bitmap of fixed size.  The second counts words, marked pairs and
-triples of marked pairs exactly, in a burst trie inside each task.  When a trie is full, whole
+Phrases are counted exactly in a burst trie inside each task.  When a trie is full, whole
 subtrees leave it as sorted runs, which Spark merges per partition of the first two words.
-A full bitmap only lets rare phrases through to the second pass; it never loses one.
+
+Most phrases are too rare to matter.  So two passes before count hashes, first of word pairs
+and then of triples of frequent pairs, and mark the frequent ones in bitmaps of fixed size.
+A full bitmap only lets rare phrases through to the trie; it never loses one.
 """
 
 from __future__ import annotations
@@ -24,10 +25,12 @@ from recallspark.llm.phrase_trie import PhraseTrie
 from recallspark.llm.text_batches import TO_LOWER, TextSlice, gram_hashes, text_slices
 from recallspark.session import checkpoint_root, ship_package
 
-#: The bitmap of frequent word pairs has 2**BITS bits (16 MB), in words of 64.
+#: A bitmap of frequent phrases has 2**BITS bits (16 MB), in words of 64.
 BITS = 27
-#: Pair hashes counted together before they leave a task.
-PAIRS = 4_000_000
+#: Hashes counted together before they leave a task.
+HASHES = 4_000_000
+#: Parts in which the best phrases are chosen first, so that no task ranks all phrases of a language.
+PARTS = 64
 
 _COUNTED = ["lang", "phrase", "n"]
 
@@ -53,44 +56,65 @@ def phrase_words(piece: TextSlice) -> tuple[TextSlice, np.ndarray, np.ndarray, n
     return plain, np.stack([words.starts, words.ends]), words.hashes, room
 
 
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - BITS)).astype(np.int64)
+def _is_marked(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    bits = (hashes >> np.uint64(64 - BITS)).astype(np.int64)
+    return bitmap[bits >> 6] >> (bits & 63).astype(np.uint64) & np.uint64(1) > 0
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of word pairs with their counts."""
+def marked_phrases(hashes: np.ndarray, room: np.ndarray, bitmaps: list[np.ndarray]) -> list[np.ndarray]:
+    """Where phrases of one, two, ... words begin that the bitmaps let through, and whose parts they let through."""
+    found = [np.arange(len(hashes))]
+    for size in range(2, len(bitmaps) + 3):
+        parts = np.zeros(len(hashes) + 1, bool)
+        parts[found[-1]] = True
+        starts = found[-1][parts[found[-1] + 1] & (room[found[-1]] >= size)]
+        if size < len(bitmaps) + 2:
+            starts = starts[_is_marked(gram_hashes(hashes, size)[starts], bitmaps[size - 2])]
+        found.append(starts)
+    return found
 
-    def counted():
-        hashes, counts = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["pair", "n"])
 
-    held = []
-    for batch in batches:
-        for piece in text_slices(batch.column("text")):
-            _, _, hashes, room = phrase_words(piece)
-            held.append(gram_hashes(hashes, 2)[room[:-1] > 1])
-            if sum(map(len, held)) > PAIRS:
-                yield counted()
-                held = []
-    if held:
-        yield counted()
+def _start_hashes(marked: Broadcast):
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hashes, with their counts, of the phrases one word longer than those that the last bitmap marks."""
 
+        def counted():
+            grams, counts = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "n"])
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """The bitmap of word pairs that occur ``least`` times or more."""
-    pairs = texts.select("text").mapInArrow(_count_pairs, "pair long, n long").repartition("pair")
-    pairs = pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    bits = pairs.select(F.shiftrightunsigned("pair", 64 - BITS).alias("bit"))
-    words = bits.groupBy(F.expr("bit >> 6 as at")).agg(F.expr("bit_or(1L << int(bit & 63)) as bits"))
-    found, bitmap = words.toArrow(), np.zeros(1 << BITS - 6, np.uint64)
-    bitmap[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return bitmap
+        held = []
+        for batch in batches:
+            for piece in text_slices(batch.column("text")):
+                _, _, own, room = phrase_words(piece)
+                held.append(gram_hashes(own, len(marked.value) + 2)[marked_phrases(own, room, marked.value)[-1]])
+                if sum(map(len, held)) > HASHES:
+                    yield counted()
+                    held = []
+        if held:
+            yield counted()
+
+    return hashes
+
+
+def frequent_phrases(texts: DataFrame, least: int) -> Broadcast:
+    """Two bitmaps: of the word pairs, and of the triples of such pairs, that occur ``least`` times or more."""
+    context, bitmaps = texts.sparkSession.sparkContext, []
+    for _ in range(2):
+        grams = texts.select("text").mapInArrow(_start_hashes(context.broadcast(bitmaps)), "gram long, n long")
+        grams = grams.repartition("gram").groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        bits = grams.select(F.shiftrightunsigned("gram", 64 - BITS).alias("bit"))
+        words = bits.groupBy(F.expr("bit >> 6 as at")).agg(F.expr("bit_or(1L << int(bit & 63)) as bits"))
+        found, bitmap = words.toArrow(), np.zeros(1 << BITS - 6, np.uint64)
+        bitmap[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+        bitmaps = [*bitmaps, bitmap]
+        release_shuffles(texts.sparkSession)
+    return context.broadcast(bitmaps)
 
 
 def _start_counts(marked: Broadcast):
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """``lang, phrase, n`` for the phrases of a task; the empty phrase has the number of words."""
-        trie, numbers, totals, bitmap = PhraseTrie(), {}, Counter(), marked.value
+        trie, numbers, totals = PhraseTrie(), {}, Counter()
 
         def rows(run) -> Iterator[pa.RecordBatch]:
             phrases, n = run
@@ -111,8 +135,6 @@ def _start_counts(marked: Broadcast):
                 plain, (starts, ends), hashes, room = phrase_words(piece)
                 if not len(room):
                     continue
-                pairs = _bits(gram_hashes(hashes, 2))
-                pairs = bitmap[pairs >> 6] >> (pairs & 63).astype(np.uint64) & np.uint64(1) > 0
                 lang = langs[piece.first + np.searchsorted(plain.bounds, starts, "right") - 1]
                 for i, n in enumerate(np.bincount(lang).tolist()):
                     totals[lang_names[i]] += n
@@ -126,13 +148,9 @@ def _start_counts(marked: Broadcast):
                 ]
                 number = np.empty(len(order), np.int64)
                 number[order] = np.array(own)[np.cumsum(new) - 1]
-                two = np.flatnonzero((room[:-1] > 1) & pairs)
-                three = two[(room[two] > 2) & np.append(pairs, False)[two + 1]]
-                phrases = np.zeros((len(number) + len(two) + len(three), 3), np.int64)
-                phrases[:, 0] = number[np.concatenate([np.arange(len(number)), two, three])]
-                phrases[len(number) :, 1] = number[np.concatenate([two, three]) + 1]
-                phrases[len(number) + len(two) :, 2] = number[three + 2]
-                trie.add(phrases)
+                following = np.append(number, [0, 0])
+                for size, starts in enumerate(marked_phrases(hashes, room, marked.value)[:3], 1):
+                    trie.add(np.stack([following[starts + i] * (i < size) for i in range(3)], axis=1))
                 if (run := trie.spill()) is not None:
                     yield from rows(run)
         yield from rows(trie.rest())
@@ -150,8 +168,7 @@ def phrase_counts(df: DataFrame, text: str, lang: str, least: int) -> DataFrame:
     spark = df.sparkSession
     ship_package(spark)
     texts = df.select(df[text].cast("string").alias("text"), F.coalesce(df[lang].cast("string"), F.lit("und")).alias("lang"))
-    marked = spark.sparkContext.broadcast(frequent_pairs(texts, least))
-    release_shuffles(spark)
+    marked = frequent_phrases(texts, least)
     counted = texts.mapInArrow(_start_counts(marked), "lang string, phrase string, n long")
     counted = counted.withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("lang", "prefix")
     merged = counted.groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n"))
@@ -193,8 +210,10 @@ def collocations(
     longer = found.where(F.size("words") == 3).select("lang", inner.alias("phrase"), "n")
     longer = longer.groupBy("lang", "phrase").agg(F.max("n").alias("longer"))
     left = scored.join(longer, ["lang", "phrase"], "left").where(f"longer is null or 100 * longer < {share} * a")
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = left.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    ranked = left.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
     return ranked.join(total, "lang").select(
         "lang", "rank", "phrase", "a", "cut.l", "cut.r", F.col("total").alias("n"), "cut.score"
     )
