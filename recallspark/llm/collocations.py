@@ -28,22 +28,20 @@ from recallspark.session import checkpoint_root, ship_package
 #: A bitmap of frequent phrases has 2**BITS bits (16 MB), in words of 64.
 BITS = 27
 #: Hashes counted together before they leave a task.
-HASHES = 4_000_000
+HASHES = 2_000_000
 #: Parts in which the best phrases are chosen first, so that no task ranks all phrases of a language.
 PARTS = 64
 
-_COUNTED = ["lang", "phrase", "n"]
-
 #: Punctuation and line ends, which no phrase crosses.
 _BREAKS = np.zeros(256, bool)
 _BREAKS[list(b".,;:!?\x0a\x0b\x0c\x0d")] = True
 
 
 def phrase_words(piece: TextSlice) -> tuple[TextSlice, np.ndarray, np.ndarray, np.ndarray]:
-    """The words of a slice without punctuation: the text that they are in, their numbers' spans, hashes and phrases.
+    """The words of a slice without punctuation.
 
-    Returns the lower-case slice, the words' spans and hashes, and how many words of the same
-    piece of text, up to three, begin at each word.
+    Returns the lower-case slice that they stand in, their spans and hashes, and how many words of
+    the same piece of text, up to three, begin at each word.
     """
     breaks = _BREAKS[piece.data]
     plain = TextSlice(piece.first, np.where(breaks, 0x20, TO_LOWER[piece.data]).astype(np.uint8), piece.bounds)
@@ -113,24 +111,24 @@ def frequent_phrases(texts: DataFrame, least: int) -> Broadcast:
 
 def _start_counts(marked: Broadcast):
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``lang, phrase, n`` for the phrases of a task; the empty phrase has the number of words."""
-        trie, numbers, totals = PhraseTrie(), {}, Counter()
+        """``key, n`` for the phrases of a task.  A key is the language, a line feed and the phrase.
+
+        The key of the empty phrase has the number of words.
+        """
+        trie, numbers, totals, singles = PhraseTrie(), {}, Counter(), np.zeros(1, np.int64)
 
-        def rows(run) -> Iterator[pa.RecordBatch]:
-            phrases, n = run
-            names = list(numbers)
-            langs, words = (pa.array([None, *(name[i] for name in names)], pa.string()) for i in (0, 1))
+        def rows(phrases: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+            firsts = pa.array([None, *numbers], pa.binary()).cast(pa.string())
+            words = pa.array([None, *(name.rpartition(b"\n")[2] for name in numbers)], pa.binary()).cast(pa.string())
             for first in range(0, len(n), 100_000):
                 some = phrases[first : first + 100_000]
-                parts = [words.take(pa.array(some[:, i])) for i in range(3)]
-                phrase = pc.binary_join_element_wise(*parts, " ", null_handling="skip")
-                yield pa.RecordBatch.from_arrays(
-                    [langs.take(pa.array(some[:, 0])), phrase, pa.array(n[first : first + 100_000])], _COUNTED
-                )
+                parts = [source.take(pa.array(some[:, i])) for i, source in enumerate((firsts, words, words))]
+                key = pc.binary_join_element_wise(*parts, " ", null_handling="skip")
+                yield pa.RecordBatch.from_arrays([key, pa.array(n[first : first + 100_000])], ["key", "n"])
 
         for batch in batches:
             langs = batch.column("lang").dictionary_encode()
-            lang_names, langs = langs.dictionary.to_pylist(), langs.indices.to_numpy()
+            lang_names, langs = [f"{name}\n".encode() for name in langs.dictionary.to_pylist()], langs.indices.to_numpy()
             for piece in text_slices(batch.column("text")):
                 plain, (starts, ends), hashes, room = phrase_words(piece)
                 if not len(room):
@@ -143,19 +141,22 @@ def _start_counts(marked: Broadcast):
                 new = np.append(True, (hashes[order][1:] != hashes[order][:-1]) | (lang[order][1:] != lang[order][:-1]))
                 distinct, data = order[new], plain.data.tobytes()
                 own = [
-                    numbers.setdefault((lang_names[i], data[a:b]), len(numbers) + 1)
+                    numbers.setdefault(lang_names[i] + data[a:b], len(numbers) + 1)
                     for i, a, b in zip(lang[distinct].tolist(), starts[distinct].tolist(), ends[distinct].tolist(), strict=True)
                 ]
                 number = np.empty(len(order), np.int64)
                 number[order] = np.array(own)[np.cumsum(new) - 1]
+                known, singles = singles, np.bincount(number, minlength=len(singles))
+                singles[: len(known)] += known
                 following = np.append(number, [0, 0])
-                for size, starts in enumerate(marked_phrases(hashes, room, marked.value)[:3], 1):
-                    trie.add(np.stack([following[starts + i] * (i < size) for i in range(3)], axis=1))
+                for size, at in enumerate(marked_phrases(hashes, room, marked.value)[1:3], 2):
+                    trie.add(np.stack([following[at + i] * (i < size) for i in range(3)], axis=1))
                 if (run := trie.spill()) is not None:
-                    yield from rows(run)
-        yield from rows(trie.rest())
-        names, sums = list(totals), pa.array(list(totals.values()), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([""] * len(names), pa.string()), sums], _COUNTED)
+                    yield from rows(*run)
+        yield from rows(*trie.rest())
+        yield from rows(np.arange(1, len(singles))[:, None] * [1, 0, 0], singles[1:])
+        keys = pa.array(list(totals), pa.binary()).cast(pa.string())
+        yield pa.RecordBatch.from_arrays([keys, pa.array(list(totals.values()), pa.int64())], ["key", "n"])
 
     return counts
 
@@ -165,14 +166,15 @@ def phrase_counts(df: DataFrame, text: str, lang: str, least: int) -> DataFrame:
 
     The empty phrase of a language has the number of all its words.
     """
-    spark = df.sparkSession
-    ship_package(spark)
+    ship_package(df.sparkSession)
     texts = df.select(df[text].cast("string").alias("text"), F.coalesce(df[lang].cast("string"), F.lit("und")).alias("lang"))
-    marked = frequent_phrases(texts, least)
-    counted = texts.mapInArrow(_start_counts(marked), "lang string, phrase string, n long")
-    counted = counted.withColumn("prefix", F.substring_index("phrase", " ", 2)).repartition("lang", "prefix")
-    merged = counted.groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n"))
-    return merged.drop("prefix").where((F.col("n") >= least) | (F.col("phrase") == ""))
+    counted = texts.mapInArrow(_start_counts(frequent_phrases(texts, least)), "key string, n long")
+    # Grouped by the same prefix, the runs need no second shuffle.
+    prefix = F.substring_index("key", " ", 2)
+    merged = counted.repartition(prefix).groupBy(prefix, "key").agg(F.sum("n").alias("n"))
+    phrase = F.substring_index("key", "\n", -1)
+    merged = merged.select(F.expr("left(key, length(key) - length(substring_index(key, '\n', -1)) - 1)").alias("lang"), phrase.alias("phrase"), "n")
+    return merged.where((F.col("n") >= least) | (F.col("phrase") == ""))
 
 
 def collocations(

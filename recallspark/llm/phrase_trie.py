@@ -9,7 +9,7 @@ import numpy as np
 #: Phrases in a hash container before it bursts into one container for each second word.
 BURST = 4096
 #: Phrases held at once, about; beyond that, whole subtrees are given out.
-HELD = 1_000_000
+HELD = 500_000
 
 _LOW = (1 << 32) - 1
 
