@@ -27,8 +27,10 @@ from recallspark.session import checkpoint_root, ship_package
 
 #: A bitmap of frequent phrases has 2**BITS bits (16 MB), in words of 64.
 BITS = 27
+#: Text looked at together; its hashes and word numbers take some 70 times as much memory.
+SLICE_BYTES = 1 << 19
 #: Hashes counted together before they leave a task.
-HASHES = 2_000_000
+HASHES = 1_000_000
 #: Parts in which the best phrases are chosen first, so that no task ranks all phrases of a language.
 PARTS = 64
 
@@ -82,7 +84,7 @@ def _start_hashes(marked: Broadcast):
 
         held = []
         for batch in batches:
-            for piece in text_slices(batch.column("text")):
+            for piece in text_slices(batch.column("text"), SLICE_BYTES):
                 _, _, own, room = phrase_words(piece)
                 held.append(gram_hashes(own, len(marked.value) + 2)[marked_phrases(own, room, marked.value)[-1]])
                 if sum(map(len, held)) > HASHES:
@@ -129,7 +131,7 @@ def _start_counts(marked: Broadcast):
         for batch in batches:
             langs = batch.column("lang").dictionary_encode()
             lang_names, langs = [f"{name}\n".encode() for name in langs.dictionary.to_pylist()], langs.indices.to_numpy()
-            for piece in text_slices(batch.column("text")):
+            for piece in text_slices(batch.column("text"), SLICE_BYTES):
                 plain, (starts, ends), hashes, room = phrase_words(piece)
                 if not len(room):
                     continue
