@@ -28,12 +28,15 @@ from recallspark.operators.cells import assign_cells, collect_centroids, distanc
 from recallspark.operators.index import IvfIndex, exact_knn
 from recallspark.operators.training import FIXED_POINT_SCALE, default_nlist, train_centroids, training_sample
 from recallspark.plans import reports
+from recallspark.plans.friends import nearest_players
+from recallspark.plans.invitations import write_invitations
 from recallspark.plans.jobs import build_saved_index, retrieve_table
 from recallspark.plans.serving import clubs_per_player, latest_players, player_lines, refresh_neighbours, store_neighbours
 from recallspark.session import checkpoint_root, new_workspace
 from recallspark.sources.neighbor_csv import CAP_WHOLE_RUN, read_neighbors_csv, write_neighbors_csv
 from recallspark.sources.vector_csv import select_part_files
 from recallspark.sources.vector_tables import quarantine_vector_table
+from recallspark.streaming.new_clubs import players_with_better_clubs
 
 NPROBE = 10
 K = 100
@@ -383,3 +386,25 @@ def refresh_recall_for_new_clubs(spark: SparkSession, tables_dir: str) -> DataFr
     store = new_workspace(spark, "refresh")
     store_neighbours(valid_players(spark, tables_dir), valid_clubs(spark, tables_dir), store, K)
     return refresh_neighbours(spark, to_vectors(table(spark, tables_dir, "crowded_club_vectors")), store, k=K)
+
+
+def players_to_invite_per_club(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each club's nearest players, none twice, in a table with comments."""
+    checkpoint_root(spark)
+    name = f"{fresh_database(spark, new_workspace(spark, 'invitations'))}.invitations"
+    write_invitations(valid_players(spark, tables_dir), valid_clubs(spark, tables_dir), name, K)
+    return spark.table(name)
+
+
+def best_new_club_per_player(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The crowded club table comes in as a stream; players learn of a new club that beats all known ones."""
+    known = table(spark, tables_dir, "club_vectors")
+    # A stream takes a single file only by a pattern.
+    new = spark.readStream.schema(known.schema).parquet(f"{tables_dir.rstrip('/')}/crowded_club_vectors.parque[t]")
+    return players_with_better_clubs(valid_players(spark, tables_dir), known, new, new_workspace(spark, "new-clubs"))
+
+
+def similar_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Friend suggestions: each player's nearest other players."""
+    checkpoint_root(spark)
+    return nearest_players(valid_players(spark, tables_dir), K)
