@@ -57,6 +57,8 @@ DEFAULT_BROADCAST_BYTES = 256 << 20
 # Bounds of one cogroup group in the partitioned plan.
 ITEM_BLOCK_ROWS = 50_000
 QUERY_BLOCK_ROWS = 20_000
+# Query rows that a task of the broadcast plan searches at a time; their results are held together.
+QUERIES_AT_ONCE = 2048
 # Nearest cells that give the first bound on the k-th distance in the pruned exhaustive search.
 START_CELLS = 4
 
@@ -323,6 +325,13 @@ def _result_schema(query_type: T.DataType, item_type: T.DataType) -> T.StructTyp
     )
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, at most ``QUERIES_AT_ONCE`` at a time."""
+    for batch in batches:
+        for lo in range(0, batch.num_rows, QUERIES_AT_ONCE):
+            yield batch.slice(lo, QUERIES_AT_ONCE)
+
+
 def _lists_schema(query_type: T.DataType, item_type: T.DataType) -> T.StructType:
     return T.StructType(
         [
@@ -421,9 +430,7 @@ def search_broadcast(
 
     def run(batches):
         lst: ItemLists = bc.value
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in _slices(batches):
             rows, cols, dist, rank, valid = _search_one_batch(
                 batch, lst, k, nprobe, pad, query_col, vector_col, with_ties
             )

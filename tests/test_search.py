@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from recallspark.operators import knn
@@ -144,3 +145,10 @@ def test_a_forced_broadcast_is_refused_before_rows_are_collected(spark, monkeypa
     queries = items.withColumnRenamed("item_id", "query_id")
     with pytest.raises(ValueError, match="broadcast limit"):
         knn.knn_search(queries, items, k=1, plan="broadcast", broadcast_bytes=50, dim=2)
+
+
+def test_tasks_search_few_queries_at_a_time():
+    batch = pa.RecordBatch.from_arrays([pa.array(np.arange(2 * knn.QUERIES_AT_ONCE + 1))], names=["id"])
+    slices = list(knn._slices(iter([batch, batch.slice(0, 0)])))
+    assert [s.num_rows for s in slices] == [knn.QUERIES_AT_ONCE, knn.QUERIES_AT_ONCE, 1]
+    assert pa.Table.from_batches(slices).equals(pa.Table.from_batches([batch]))
