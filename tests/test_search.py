@@ -11,6 +11,7 @@ import pytest
 from recallspark.operators import knn
 from recallspark.operators.cells import CentroidSet, assign_cells, probe_cells
 from recallspark.operators.index import IvfIndex, exact_knn
+from recallspark.plans.reports import check_same_distances
 
 ITEMS = [(10, [0.0, 0.0]), (11, [1.0, 0.0]), (12, [0.0, 1.0]), (13, [10.0, 10.0]), (14, [11.0, 10.0]), (15, [10.0, 11.0])]
 QUERIES = [(1, [0.0, 0.0]), (2, [10.0, 12.0]), (3, [5.0, 5.5])]
@@ -152,3 +153,28 @@ def test_tasks_search_few_queries_at_a_time():
     slices = list(knn._slices(iter([batch, batch.slice(0, 0)])))
     assert [s.num_rows for s in slices] == [knn.QUERIES_AT_ONCE, knn.QUERIES_AT_ONCE, 1]
     assert pa.Table.from_batches(slices).equals(pa.Table.from_batches([batch]))
+
+
+@pytest.mark.parametrize("look", [3, 100])
+def test_groups_send_on_only_what_can_be_among_the_nearest(spark, small_blocks, monkeypatch, look):
+    monkeypatch.setattr(knn, "FIRST_LOOK_ROWS", look)
+    finish, sent = knn._finish, []
+
+    def counted(parts, *args):
+        sent.append(parts.count())
+        return finish(parts, *args)
+
+    monkeypatch.setattr(knn, "_finish", counted)
+    index = IvfIndex.build(frame(spark, ITEMS, "iid"), CENTRES, "iid")
+    found = index.search(frame(spark, QUERIES, "qid"), "qid", k=1, nprobe=2, plan="partitioned")
+    assert blocks(found) == {1: [(10, 0.0, 0)], 2: [(15, 1.0, 0)], 3: [(12, 45.25, 0)]}
+    # Query 3 has two items at the same distance; each of the four blocks has items.
+    assert look == 3 or sent == [4]
+
+
+def test_other_distances_are_noticed(spark):
+    found = spark.createDataFrame([(1, 0, 0.5), (1, 0, 0.5), (2, 0, 1.0)], "query_id int, ranking int, distance double")
+    check_same_distances(found, found)
+    for wrong in (found.distinct(), found.withColumn("distance", found.distance + found.query_id - 1)):
+        with pytest.raises(RuntimeError, match="differs"):
+            check_same_distances(wrong, found)
