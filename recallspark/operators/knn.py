@@ -262,16 +262,40 @@ def probe_hits(q: np.ndarray, lists: ItemLists, k: int, nprobes: list[int]) -> n
     return hits
 
 
-def count_probe_hits(queries: DataFrame, lists: ItemLists, k: int, nprobes: list[int], vector_col: str) -> DataFrame:
-    """``hits``, an array with one count per entry of ``nprobes``, for every query row (see :func:`probe_hits`)."""
+def index_hits(q: np.ndarray, lists: ItemLists, k: int, indexes: list[tuple[np.ndarray, int]]) -> np.ndarray:
+    """:func:`probe_hits` for several indexes of the same items at once, one column per index.
+
+    Each index has its centres and how many cells are probed.  The items' IDs in ``lists``
+    are structs with the position of the item's centre in every index.
+    """
+    cell_of = [cells.to_numpy() for cells in lists.ids.flatten()]
+    hits = np.zeros((len(q), len(indexes)), np.int32)
+    for q0, r, c, _, cells in nearest_of_all(q, lists, k, with_ties=True):
+        n = len(cells)
+        for j, (centres, nprobe) in enumerate(indexes):
+            probed = np.zeros((n, len(centres)), bool)
+            row, cell, _ = exact_topk(q[q0 : q0 + n], centres, nprobe)
+            probed[row, cell] = True
+            met = r[probed[r, cell_of[j][c]]]
+            hits[q0 : q0 + n, j] = np.minimum(np.bincount(met, minlength=n), min(k, len(lists.vectors)))
+    return hits
+
+
+def count_probe_hits(
+    queries: DataFrame, lists: ItemLists, k: int, probes: list, vector_col: str, count: Callable = probe_hits
+) -> DataFrame:
+    """``hits``, an array with one count per entry of ``probes``, for every query row.
+
+    ``count`` is :func:`probe_hits` or :func:`index_hits`.
+    """
     spark = queries.sparkSession
     ship_package(spark)
     bc = spark.sparkContext.broadcast(lists)
 
     def run(batches):
         for batch in batches:
-            hits = probe_hits(vectors_to_matrix(batch.column(0), bc.value.dim), bc.value, k, nprobes)
-            ends = pa.array(np.arange(len(hits) + 1, dtype=np.int32) * len(nprobes))
+            hits = count(vectors_to_matrix(batch.column(0), bc.value.dim), bc.value, k, probes)
+            ends = pa.array(np.arange(len(hits) + 1, dtype=np.int32) * len(probes))
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(hits.ravel()))], ["hits"])
 
     return _spread(queries.select(vector_col)).mapInArrow(run, "hits array<int>")
@@ -415,12 +439,14 @@ def search_broadcast(
     pad: bool = False,
     with_ties: bool = False,
     per_query: bool = False,
+    spread: bool = True,
 ) -> DataFrame:
     """The broadcast plan: one pass over the query partitions, no shuffle.
 
     ``lists`` is an :class:`ItemLists` or a broadcast of one (to reuse a
     broadcast across many searches).  With ``per_query`` every query row gives one row with
-    the arrays ``item_ids`` and ``distances``.
+    the arrays ``item_ids`` and ``distances``.  Queries in few partitions are dealt out
+    to all cores first unless ``spread`` is off.
     """
     spark = queries.sparkSession
     ship_package(spark)
@@ -428,7 +454,8 @@ def search_broadcast(
     qtype = queries.schema[query_col].dataType
     out_schema = _lists_schema(qtype, item_type) if per_query else _result_schema(qtype, item_type)
     arrow_schema = _arrow_schema(out_schema)
-    q = _spread(queries.select(query_col, vector_col))
+    q = queries.select(query_col, vector_col)
+    q = _spread(q) if spread else q
 
     def run(batches):
         lst: ItemLists = bc.value
@@ -774,10 +801,11 @@ class PreparedSearch:
         vector_col: str = "vector",
         pad: bool = False,
         with_ties: bool = False,
+        spread: bool = True,
     ) -> DataFrame:
         if self._bc is not None:
             return search_broadcast(
-                queries, self._bc, k, nprobe, query_col, vector_col, self.item_type, pad, with_ties
+                queries, self._bc, k, nprobe, query_col, vector_col, self.item_type, pad, with_ties, spread=spread
             )
         return search_partitioned(
             queries.withColumnRenamed(vector_col, self.vector_col) if vector_col != self.vector_col else queries,

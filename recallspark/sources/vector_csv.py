@@ -145,16 +145,21 @@ def number_lines(subset: DataFrame, lines: DataFrame) -> DataFrame:
     ).drop("first_pos", "offset")
 
 
-def parse_lines(lines: DataFrame, dim: int = DEFAULT_DIM, numeric_id_folders: Sequence[str] = ()) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, dim: int = DEFAULT_DIM, numeric_id_folders: Sequence[str] = (), keep_empty: bool = False
+) -> DataFrame:
     """Judge every non-empty line; adds ``text``, ``id``, ``vector`` and ``reason``.
 
     ``reason`` is null for a valid line, whose ``vector`` then holds the
     coordinates as floats.  For folders in ``numeric_id_folders`` the ID must
-    also be digits, optionally followed by a point and zeros.
+    also be digits, optionally followed by a point and zeros.  With ``keep_empty``
+    empty lines stay, without a reason, so that lines can still be counted.
     """
     line = F.col("line")
     text = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
-    df = lines.withColumn("text", text).where(F.col("text") != "")
+    df = lines.withColumn("text", text)
+    if not keep_empty:
+        df = df.where(F.col("text") != "")
     fields = F.split(F.col("text"), ",", -1)
     coords = F.slice(fields, 2, dim)
     trimmed = F.transform(coords, lambda x: F.trim(x))
@@ -169,12 +174,16 @@ def parse_lines(lines: DataFrame, dim: int = DEFAULT_DIM, numeric_id_folders: Se
         reason = reason.when(
             F.col("folder").isin(*numeric_id_folders) & ~fields[0].rlike(NUMERIC_ID_PATTERN), F.lit("bad_id")
         )
+    if keep_empty:
+        reason = F.when(F.col("text") != "", reason)
     df = df.withColumn("_pre", reason)
     vector = F.when(
         F.col("_pre").isNull(), F.transform(trimmed, lambda x: x.try_cast("float"))
     )
     df = df.withColumns({"id": F.when(F.col("_pre").isNull(), fields[0]), "vector": vector})
     overflow = F.exists(F.col("vector"), lambda x: x.isNull() | ~(F.abs(x) < F.lit(INF)))
+    if keep_empty:
+        overflow = overflow & (F.col("text") != "")
     return df.withColumn(
         "reason", F.coalesce(F.col("_pre"), F.when(overflow, F.lit("not_finite")))
     ).drop("_pre")

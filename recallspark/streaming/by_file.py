@@ -17,9 +17,10 @@ restart on the same checkpoint processes only files it has not seen.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from recallspark.functions.ids import id_digits
@@ -35,7 +36,6 @@ from recallspark.sources.vector_csv import (
     ExportRoot,
     folder_path,
     is_part_file,
-    number_lines,
     parse_lines,
     split_vector_csv,
     stream_lines,
@@ -43,6 +43,10 @@ from recallspark.sources.vector_csv import (
 )
 
 
+#: Player lines that one task searches before a file is dealt out to all.
+ROWS_PER_TASK = 4096
+
+
 class BatchNumbers:
     """The file-to-batch table kept beside a stream checkpoint (append-only parquet)."""
 
@@ -92,6 +96,15 @@ def _club_index(
     return index, spark.read.parquet(f"{index_path}/centroids")
 
 
+def _first_lines(spark: SparkSession, splits: list[Row]) -> DataFrame:
+    """For each file split the scan position of its first line, and the lines of its file before it."""
+    rows, before = [], Counter()
+    for split in sorted(splits, key=lambda r: (r["file_path"], r["block"])):
+        rows.append((split["file_path"], split["block"], split["first_pos"], before[split["file_path"]]))
+        before[split["file_path"]] += split["n"]
+    return spark.createDataFrame(rows, "file_path string, block bigint, first_pos bigint, offset bigint")
+
+
 def retrieve_by_file(
     spark: SparkSession,
     root: ExportRoot,
@@ -123,29 +136,34 @@ def retrieve_by_file(
     quarantine_path = f"{checkpoint}/quarantine"
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        lines = with_positions(batch).persist()
+        parsed = parse_lines(with_positions(batch), dim, numeric_id_folders=("players",), keep_empty=True).persist()
         try:
-            names = [r["file_name"] for r in lines.select("file_name").distinct().collect()]
-            if not names:
+            # One row per file split; the rest of the batch needs no shuffle.
+            splits = parsed.groupBy("file_name", "file_path", "block").agg(
+                F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n"), F.count("reason").alias("faulty")
+            ).collect()
+            if not splits:
                 return
-            mapping = numbers.assign(names)
-            batch_of = spark.createDataFrame(list(mapping.items()), "file_name string, batch int")
-            parsed = parse_lines(lines, dim, numeric_id_folders=("players",))
-            faulty = number_lines(parsed.where(F.col("reason").isNotNull()), lines)
-            (
-                faulty.join(F.broadcast(batch_of), "file_name")
-                .select("batch", "path", "line_no", "line", "reason")
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch")
-                .parquet(quarantine_path)
-            )
-            players = (
-                parsed.where(F.col("reason").isNull())
-                .join(F.broadcast(batch_of), "file_name")
-                .select(F.struct("batch", id_digits(F.col("id")).alias("roleid")).alias("qkey"), "vector")
+            mapping = numbers.assign(sorted({r["file_name"] for r in splits}))
+            batch_of = F.create_map(*[F.lit(x) for pair in mapping.items() for x in pair])[F.col("file_name")]
+            numbered = parsed.withColumn("batch", batch_of)
+            if any(r["faulty"] for r in splits):
+                faulty = numbered.where(F.col("reason").isNotNull())
+                (
+                    faulty.join(F.broadcast(_first_lines(spark, splits)), ["file_path", "block"])
+                    .withColumn("line_no", (F.col("pos") - F.col("first_pos") + F.col("offset") + 1).cast("int"))
+                    .select("batch", "path", "line_no", "line", "reason")
+                    .write.mode("overwrite")
+                    .option("partitionOverwriteMode", "dynamic")
+                    .partitionBy("batch")
+                    .parquet(quarantine_path)
+                )
+            players = numbered.where(F.col("reason").isNull() & (F.col("text") != "")).select(
+                F.struct("batch", id_digits(F.col("id")).alias("roleid")).alias("qkey"), "vector"
             )
-            found = searcher.search(players, "qkey", k, nprobe)
+            # A small file is searched by one task, which writes one file.
+            small = sum(r["n"] for r in splits) <= ROWS_PER_TASK
+            found = searcher.search(players, "qkey", k, nprobe, spread=not small)
             rows = found.select(
                 F.col("query_id.batch").alias("batch"),
                 F.col("query_id.roleid").alias("roleid"),
@@ -154,7 +172,7 @@ def retrieve_by_file(
             )
             write_neighbors_csv_by_batch(rows, output, max_rows_per_file)
         finally:
-            lines.unpersist()
+            parsed.unpersist()
 
     stream = stream_lines(spark, root, "players", files_per_batch).where(is_part_file(F.col("file_name")))
     query = (

@@ -56,9 +56,12 @@ def test_batches_follow_names_and_restart_processes_only_new_files(spark, scratc
     # One uninterrupted run over all three files gives the same rows.
     fresh = retrieve_by_file(spark, root, f"{scratch}/out2", f"{scratch}/ck2", nlist=4, nprobe=2, k=10)
     assert result(fresh.neighbors) == result(rows)
+    # A small file gives a single output file.
+    assert [len([n for n in os.listdir(f"{out}/batch={b}") if n.startswith("part-")]) for b in (1, 2, 3)] == [1, 1, 1]
     # The faulty lines were set aside per batch.
     quarantine = spark.read.parquet(first.quarantine_path)
     assert sorted(r["reason"] for r in quarantine.where("batch = 1").collect()) == ["field_count"]
+    assert [r["line_no"] for r in quarantine.collect()] == [7, 7, 7]
 
 
 def test_stream_equals_the_whole_csv_job(spark, scratch):
