@@ -11,7 +11,9 @@ rows) are ever collected or broadcast.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from recallspark.functions.ids import role_num
 from recallspark.functions.vectors import DEFAULT_DIM, split_wide, vector_status
 from recallspark.operators.cells import CentroidSet, assign_cells, probe_candidates, probe_cells
 from recallspark.operators.index import IvfIndex, exact_knn
-from recallspark.operators.knn import DEFAULT_BROADCAST_BYTES, collect_lists, count_probe_hits
+from recallspark.operators.knn import DEFAULT_BROADCAST_BYTES, collect_lists, count_probe_hits, index_hits
 
 
 def cells_frame(spark, centroids: CentroidSet) -> DataFrame:
@@ -170,20 +172,61 @@ def recall_by_nprobe(
         capped = count_probe_hits(queries, collected, k, effective, vector_col)
     else:
         capped = _partitioned_probe_hits(queries, lists, centroids, k, effective, query_col, item_col, vector_col, m)
-    named = F.array(*[F.struct(F.lit(p).alias("nprobe"), F.col("hits")[i].alias("hits")) for i, p in enumerate(effective)])
+    return _recall_figures(capped, "nprobe", effective, m)
+
+
+def _recall_figures(capped: DataFrame, label: str, values: Sequence[int], most: int) -> DataFrame:
+    """Query rows, mean and minimum recall for each entry of the ``hits`` arrays, named by ``values``."""
+    named = F.array(*[F.struct(F.lit(v).alias(label), F.col("hits")[i].alias("hits")) for i, v in enumerate(values)])
     # Hits are integers: the mean is one exact division, independent of summation order.
     stacked = capped.select(F.inline(named))
-    agg = stacked.groupBy("nprobe").agg(
+    agg = stacked.groupBy(label).agg(
         F.count(F.lit(1)).alias("players"), F.sum("hits").alias("total"), F.min("hits").alias("least")
     )
     return agg.select(
-        F.col("nprobe").cast("int"),
+        F.col(label).cast("int"),
         "players",
-        (F.col("total").cast("double") / (F.col("players") * F.lit(m)).cast("double")).alias("mean_recall"),
-        (F.col("least").cast("double") / F.lit(float(m))).alias("min_recall"),
+        (F.col("total").cast("double") / (F.col("players") * F.lit(most)).cast("double")).alias("mean_recall"),
+        (F.col("least").cast("double") / F.lit(float(most))).alias("min_recall"),
     )
 
 
+def recall_by_index(
+    queries: DataFrame,
+    items: DataFrame,
+    indexes: Sequence[tuple[CentroidSet, int]],
+    k: int,
+    query_col: str,
+    item_col: str,
+    vector_col: str = "vector",
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
+    """Recall as in :func:`recall_by_nprobe` for several indexes of one item table, each with its ``nprobe``.
+
+    Every query's nearest items are searched once for all of them.  One row per index:
+    ``nlist`` (its cells, all different), query rows, mean and minimum.
+    """
+    n_items, finest = items.count(), max(range(len(indexes)), key=lambda i: len(indexes[i][0]))
+    if n_items * (indexes[finest][0].dim * 4 + 16 + 8 * len(indexes)) > broadcast_bytes:
+        each = [
+            recall_by_nprobe(queries, items, centres, k, (nprobe,), query_col, item_col, vector_col, broadcast_bytes)
+            .select(F.lit(len(centres)).alias("nlist"), "players", "mean_recall", "min_recall")
+            for centres, nprobe in indexes
+        ]
+        return reduce(DataFrame.unionByName, each)
+    placed = items.select(vector_col)
+    for i, (centres, _) in enumerate(indexes):
+        by_position = CentroidSet(np.arange(len(centres)), centres.matrix)
+        placed = assign_cells(placed, by_position, vector_col).drop("distance").withColumnRenamed("cell", f"cell{i}")
+    cells = F.struct(*[f"cell{i}" for i in range(len(indexes))])
+    lists = placed.select(cells.alias("cells"), F.col(f"cell{finest}").alias("cell"), vector_col)
+    nearest = CentroidSet(np.arange(len(indexes[finest][0])), indexes[finest][0].matrix)
+    collected = collect_lists(lists, "cells", vector_col, nearest, broadcast_bytes)
+    probes = [(centres.matrix, nprobe) for centres, nprobe in indexes]
+    capped = count_probe_hits(queries, collected, k, probes, vector_col, index_hits)
+    return _recall_figures(capped, "nlist", [len(centres) for centres, _ in indexes], min(k, n_items))
+
+
 def check_same_distances(found: DataFrame, expected: DataFrame) -> None:
     """Fail if two search results differ in more than the choice among items at the same distance.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from recallspark import runs
 from recallspark.operators.cells import CentroidSet
+from recallspark.plans import reports
 from recallspark.plans.reports import recall_by_nprobe
 
 NPROBES = (1, 3, 8, 40)
@@ -60,3 +61,19 @@ def test_crowded_cell_and_cell_counts(spark):
     assert [(r.nlist, r.nprobe, r.players, len(r.centroids)) for r in rows] == [(n, n // 10, players, n) for n in (10, 20)]
     assert all(0 <= r.min_recall <= r.mean_recall <= 1 for r in rows)
     assert found.agg(F.max("ranking")).first()[0] < runs.K
+
+
+def test_several_indexes_share_one_search(spark, monkeypatch):
+    random = np.random.default_rng(8)
+    items, queries = random.normal(size=(300, 6)).astype(np.float32), random.normal(size=(50, 6)).astype(np.float32)
+    indexes = [(CentroidSet(np.arange(n), random.normal(size=(n, 6))), probes) for n, probes in ((4, 1), (12, 3))]
+    count, searches = reports.count_probe_hits, []
+    monkeypatch.setattr(reports, "count_probe_hits", lambda *args: searches.append(1) or count(*args))
+    for limit, expected in ((1 << 20, 1), (1, 0)):
+        searches.clear()
+        found = reports.recall_by_index(_vectors(spark, queries), _vectors(spark, items), indexes, 7, "id", "id", broadcast_bytes=limit)
+        rows = {r.nlist: (r.players, round(r.mean_recall, 9), round(r.min_recall, 9)) for r in found.collect()}
+        assert len(searches) == expected
+        for centres, probes in indexes:
+            alone = recall_by_nprobe(_vectors(spark, queries), _vectors(spark, items), centres, 7, (probes,), "id", "id").first()
+            assert rows[len(centres)] == (alone.players, round(alone.mean_recall, 9), round(alone.min_recall, 9))
