@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from recallspark.operators import kernels
-from recallspark.operators.kernels import exact_topk, pad_ranks, topk_over_blocks
+from recallspark.operators import kernels, knn
+from recallspark.operators.kernels import all_pairs_ordered, exact_topk, pad_ranks, pair_distances, topk_over_blocks
 
 
 def ordered(q, x):
@@ -120,3 +121,28 @@ def test_exact_topk_property(n, m, k, scale, seed):
     want = brute_topk(q, x, k, tie)
     for a, b in zip(got, want):
         assert np.array_equal(a, b)
+
+
+def test_probed_cells_are_searched_without_scoring_each_item_exactly(monkeypatch):
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(6, 16)) * 3
+    cell = np.sort(rng.integers(0, 6, 9000))
+    for shift in (0, 1000):  # long vectors need double precision
+        x = (centres[cell] + rng.normal(size=(9000, 16)) + shift).astype(np.float32)
+        x[5:9] = x[4]
+        offsets = np.searchsorted(cell, np.arange(7))
+        lists = knn.ItemLists(np.arange(6), centres + shift, offsets, x, pa.array(np.arange(9000)), np.arange(9000)[::-1])
+        q = x[::45].astype(np.float64)
+        scored = []
+        monkeypatch.setattr(knn, "pair_distances", lambda q, x, r, c: scored.append(len(r)) or pair_distances(q, x, r, c))
+        parts = list(knn.nearest_of_all(q, lists, 20, nprobe=3))
+        found = [(q0 + r, c, d) for q0, r, c, d, _ in parts]
+        r, c, d = (np.concatenate(part) for part in zip(*found, strict=True))
+        plain = all_pairs_ordered(q, x.astype(np.float64))
+        probed = np.argsort(all_pairs_ordered(q, centres + shift), axis=1)[:, :3]
+        for row in range(len(q)):
+            near = np.where(np.isin(cell, probed[row]), plain[row], np.inf)
+            order = np.lexsort((lists.tie, near))[:20]
+            assert np.array_equal(c[r == row], order) and np.array_equal(d[r == row], near[order])
+        assert sum(scored) < 2 * 20 * len(q)
+        assert lists._x64 is None and lists._xT is None
