@@ -104,12 +104,10 @@ def read_lines(spark: SparkSession, root: ExportRoot, folders: Sequence[str] = F
     return with_positions(lines)
 
 
-def stream_lines(
-    spark: SparkSession, root: ExportRoot, folder: str, max_files_per_trigger: int = 1
-) -> DataFrame:
-    """The lines of an export folder as a file stream, ``max_files_per_trigger`` files per micro-batch.
+def stream_lines(spark: SparkSession, root: ExportRoot, folder: str, max_bytes_per_trigger: int) -> DataFrame:
+    """The lines of an export folder as a file stream, files of up to ``max_bytes_per_trigger`` per micro-batch.
 
-    Same columns as :func:`read_lines` except ``pos``, which streaming plans
+    A larger file is taken alone.  Same columns as :func:`read_lines` except ``pos``, which streaming plans
     cannot carry; add it per micro-batch with :func:`with_positions`.  Files
     are never skipped for their age, so late files with old timestamps count.
     """
@@ -117,7 +115,7 @@ def stream_lines(
     text = (
         spark.readStream.option("lineSep", "\n")
         .option("pathGlobFilter", PART_FILE_GLOB)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .option("maxFileAge", "36500d")
         .text(path)
     )

@@ -3,8 +3,9 @@
 Clubs are read and indexed once, before the first batch, and the index (centre
 table and inverted lists) is saved beside the stream checkpoint so that a
 restart reuses the same centres.  Player files arrive as a Structured
-Streaming file source, one file per micro-batch; each batch is searched and
-written under its own ``batch=<n>`` folder.
+Streaming file source.  Each file is a batch with its own number and its own
+``batch=<n>`` folder.  Spark takes small files together, up to a bounded number
+of bytes, so that many of them do not cost a round of jobs each.
 
 Batch numbers follow file names, not arrival order: Spark takes new files in
 modification-time order, so the job keeps its own file-to-batch table beside
@@ -45,6 +46,8 @@ from recallspark.sources.vector_csv import (
 
 #: Player lines that one task searches before a file is dealt out to all.
 ROWS_PER_TASK = 4096
+#: Size of the player files that are taken together; a larger file is taken alone.
+BYTES_AT_ONCE = 256 << 20
 
 
 class BatchNumbers:
@@ -115,7 +118,7 @@ def retrieve_by_file(
     k: int = 100,
     max_rows_per_file: int = CAP_BY_BATCH,
     dim: int = DEFAULT_DIM,
-    files_per_batch: int = 1,
+    bytes_at_once: int = BYTES_AT_ONCE,
     broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> StreamRun:
     """Run the stream until every player file present has been processed, then stop.
@@ -125,6 +128,7 @@ def retrieve_by_file(
     saved club index and the faulty lines: those of player files in
     ``quarantine/batch=<n>``, those of club files in ``index/quarantine``.
     Calling it again with the same ``checkpoint`` processes only new files.
+    Files of up to ``bytes_at_once`` together are searched side by side.
     """
     checkpoint_root(spark)
     index, centroids = _club_index(spark, root, f"{checkpoint}/index", nlist, dim)
@@ -145,8 +149,8 @@ def retrieve_by_file(
             if not splits:
                 return
             mapping = numbers.assign(sorted({r["file_name"] for r in splits}))
-            batch_of = F.create_map(*[F.lit(x) for pair in mapping.items() for x in pair])[F.col("file_name")]
-            numbered = parsed.withColumn("batch", batch_of)
+            batch_of = F.broadcast(spark.createDataFrame(list(mapping.items()), "file_name string, batch int"))
+            numbered = parsed.join(batch_of, "file_name")
             if any(r["faulty"] for r in splits):
                 faulty = numbered.where(F.col("reason").isNotNull())
                 (
@@ -162,7 +166,7 @@ def retrieve_by_file(
                 F.struct("batch", id_digits(F.col("id")).alias("roleid")).alias("qkey"), "vector"
             )
             # A small file is searched by one task, which writes one file.
-            small = sum(r["n"] for r in splits) <= ROWS_PER_TASK
+            small = sum(r["n"] for r in splits) <= ROWS_PER_TASK * len(splits)
             found = searcher.search(players, "qkey", k, nprobe, spread=not small)
             rows = found.select(
                 F.col("query_id.batch").alias("batch"),
@@ -174,7 +178,7 @@ def retrieve_by_file(
         finally:
             parsed.unpersist()
 
-    stream = stream_lines(spark, root, "players", files_per_batch).where(is_part_file(F.col("file_name")))
+    stream = stream_lines(spark, root, "players", bytes_at_once).where(is_part_file(F.col("file_name")))
     query = (
         stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", f"{checkpoint}/stream")

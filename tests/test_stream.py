@@ -64,6 +64,22 @@ def test_batches_follow_names_and_restart_processes_only_new_files(spark, scratc
     assert [r["line_no"] for r in quarantine.collect()] == [7, 7, 7]
 
 
+def test_small_files_are_taken_together_and_stay_apart_in_the_output(spark, scratch):
+    rng = np.random.default_rng(7)
+    root, names = f"{scratch}/export", [f"part-{n:05d}.csv" for n in range(4)]
+    make_export(root, rng, names)
+    runs = []
+    for run, size in (("together", 1 << 20), ("alone", 1)):
+        out, ck = f"{scratch}/{run}", f"{scratch}/{run}-ck"
+        found = retrieve_by_file(spark, root, out, ck, nlist=4, nprobe=2, k=10, bytes_at_once=size)
+        assert found.batches == {name: n + 1 for n, name in enumerate(names)}
+        assert sorted(name for name in os.listdir(out) if name.startswith("batch=")) == [f"batch={n + 1}" for n in range(4)]
+        rounds = [name for name in os.listdir(f"{ck}/stream/commits") if name.isdigit()]
+        assert len(rounds) == (1 if run == "together" else 4)
+        runs.append(result(found.neighbors))
+    assert runs[0] == runs[1] and len(runs[0]) == 4 * 60
+
+
 def test_stream_equals_the_whole_csv_job(spark, scratch):
     rng = np.random.default_rng(6)
     root = f"{scratch}/export"
