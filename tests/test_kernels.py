@@ -146,3 +146,25 @@ def test_probed_cells_are_searched_without_scoring_each_item_exactly(monkeypatch
             assert np.array_equal(c[r == row], order) and np.array_equal(d[r == row], near[order])
         assert sum(scored) < 2 * 20 * len(q)
         assert lists._x64 is None and lists._xT is None
+
+
+def test_items_too_near_another_centre_are_skipped(monkeypatch):
+    """Most items lie near their centre and one far away, so the farthest item alone would not rule a cell out."""
+    rng = np.random.default_rng(9)
+    centres = np.zeros((4, 8))
+    centres[:, 0] = np.arange(4) * 10
+    cell = np.repeat(np.arange(4), 2000)
+    x = (centres[cell] + rng.normal(size=(8000, 8)) * 0.3).astype(np.float32)
+    x[1999::2000, 1] += 30
+    offsets = np.arange(5) * 2000
+    lists = knn.ItemLists(np.arange(4), centres, offsets, x, pa.array(np.arange(8000)), np.arange(8000))
+    q, searched = x[:300].astype(np.float64), []
+    flatnonzero = np.flatnonzero
+    monkeypatch.setattr(knn.np, "flatnonzero", lambda a: (searched.append(a.size) if a.ndim == 2 else None, flatnonzero(a))[1])
+    parts = list(knn.nearest_of_all(q, lists, 5))
+    monkeypatch.undo()
+    r, c, d = (np.concatenate([part[i] for part in parts]) for i in (1, 2, 3))
+    want = exact_topk(q, x.astype(np.float64), 5)
+    assert np.array_equal(c, want[1]) and np.array_equal(d, want[2]) and len(r) == 1500
+    # The whole first cell, and of each other cell one group of items.
+    assert sum(searched) <= 300 * (2000 + 3 * knn.ITEMS_AT_ONCE)
